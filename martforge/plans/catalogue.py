@@ -195,8 +195,8 @@ def stage_source(raw: DataFrame, source: str) -> DataFrame:
 
 
 def stage_all(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """All staging frames, keyed by staging relation name."""
-    return {spec.relation: stage_source(raw[spec.source], spec.source) for spec in STAGING}
+    """Staging frames of the given raw tables, keyed by staging relation name."""
+    return {spec.relation: stage_source(raw[spec.source], spec.source) for spec in STAGING if spec.source in raw}
 
 
 # Intermediate and roll-ups over staged frames ----------------------------------
