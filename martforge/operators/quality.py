@@ -185,58 +185,100 @@ def _row_condition(check: Check) -> Column | None:
 
 
 def _count_frame(index: int, check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """A one-row ``(idx, failures)`` frame for a check that needs grouping or a join."""
-    df = tables[check.relation]
-    kind = check.check_name
-    if kind in (UNIQUE, UNIQUE_COMBINATION, ACCEPTED_VALUES):
-        offending = violations(check, tables)
-        counted = offending.agg(F.count(F.lit(1)).alias("failures"))
-    elif kind == RELATIONSHIPS:
-        # Pre-aggregate the child on its key: a hot key becomes one row with a count.
-        key = _child_key(check.columns[0], check.parse_text)
-        per_key = (
-            df.where(as_column(check.columns[0]).isNotNull())
-            .groupBy(key.alias("__child_key"))
-            .agg(F.count(F.lit(1)).alias("__n"))
-        )
-        parents = distinct_key_side(tables[check.to], check.field, "__parent_key")
-        orphans = per_key.join(parents, F.col("__child_key") == F.col("__parent_key"), "left_anti")
-        counted = orphans.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("failures"))
-    elif kind == RECONCILIATION:
-        left_keys = df.select(as_column(check.columns[0]).alias("__left_key"))
-        right_keys = distinct_key_side(tables[check.to], check.columns[0], "__right_key")
-        counted = left_keys.join(right_keys, F.col("__left_key") == F.col("__right_key"), "left_anti").agg(
-            F.count(F.lit(1)).alias("failures")
-        )
-    else:
-        raise ValueError(f"unknown check {kind!r}")
+    """A one-row ``(idx, failures)`` frame for a grouped check on its own columns."""
+    offending = violations(check, tables)
+    counted = offending.agg(F.count(F.lit(1)).alias("failures"))
     return counted.select(F.lit(index).alias("idx"), F.col("failures").cast("bigint"))
 
 
+def _explode_counts(counts: DataFrame, indexes: Sequence[int]) -> DataFrame:
+    pairs = F.array(
+        *[F.struct(F.lit(i).alias("idx"), F.col(f"c{i}").cast("bigint").alias("failures")) for i in indexes]
+    )
+    return counts.select(F.explode(pairs).alias("p")).select("p.idx", "p.failures")
+
+
+def _domain_frame(
+    domain: tuple[str, str], members: Sequence[tuple[int, Check]], tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Counts for every check on one key domain, in a single shuffle.
+
+    A domain is a key column of one relation. Its members are the uniqueness
+    check on that column and the relationship (or reconciliation) checks whose
+    target it is. The key values of the domain and of every child are tagged,
+    unioned and grouped once by key, with map-side partial counts, so a hot key
+    crosses the network as one row per map task. Per key, the group gives the
+    number of domain rows and of each child's rows; uniqueness fails where the
+    domain count exceeds one, and a child's rows are orphans where it is zero.
+    """
+    relation, column = domain
+    parent = tables[relation]
+    key_type = parent.schema[column].dataType
+    parent_key = as_column(column)
+    parts = [parent.where(parent_key.isNotNull()).select(parent_key.alias("__k"), F.lit(-1).alias("__tag"))]
+    children = [(i, c) for i, c in members if c.check_name in (RELATIONSHIPS, RECONCILIATION)]
+    for index, check in children:
+        child = tables[check.relation]
+        if check.check_name == RECONCILIATION:
+            rows, key = child, as_column(check.columns[0])
+        else:
+            rows = child.where(as_column(check.columns[0]).isNotNull())
+            key = _child_key(check.columns[0], check.parse_text)
+        parts.append(rows.select(key.cast(key_type).alias("__k"), F.lit(index).alias("__tag")))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    tag = F.col("__tag")
+    per_key = union.groupBy("__k").agg(
+        F.count_if(tag == -1).alias("__domain_rows"),
+        *[F.count_if(tag == index).alias(f"n{index}") for index, _ in children],
+    )
+    found = F.col("__domain_rows")
+    aggregates = []
+    for index, check in members:
+        if check.check_name == UNIQUE:
+            aggregates.append(F.count_if(found > 1).alias(f"c{index}"))
+        else:
+            aggregates.append(F.coalesce(F.sum(F.when(found == 0, F.col(f"n{index}"))), F.lit(0)).alias(f"c{index}"))
+    return _explode_counts(per_key.agg(*aggregates), [index for index, _ in members])
+
+
+def _domain_of(check: Check) -> tuple[str, str] | None:
+    if check.check_name == UNIQUE:
+        return (check.relation, check.columns[0])
+    if check.check_name == RELATIONSHIPS:
+        return (check.to, check.field)
+    if check.check_name == RECONCILIATION:
+        return (check.to, check.columns[0])
+    return None
+
+
 def count_failures(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> list[int]:
     """Failure counts of ``checks``, in order, computed in one Spark action.
 
     Failures are offending rows for not-null, relationship, range and
     reconciliation checks, and offending distinct values or tuples for the
-    uniqueness, combination and accepted-values checks.
+    uniqueness, combination and accepted-values checks. Row-level checks of one
+    relation share one aggregation pass; uniqueness and relationship checks on
+    one key share one grouping (see :func:`_domain_frame`).
     """
     frames: list[DataFrame] = []
     by_relation: dict[str, list[tuple[int, Column]]] = {}
+    by_domain: dict[tuple[str, str], list[tuple[int, Check]]] = {}
     for index, check in enumerate(checks):
         cond = _row_condition(check)
-        if cond is None:
-            frames.append(_count_frame(index, check, tables))
-        else:
+        domain = _domain_of(check)
+        if cond is not None:
             by_relation.setdefault(check.relation, []).append((index, cond))
+        elif domain is not None:
+            by_domain.setdefault(domain, []).append((index, check))
+        else:
+            frames.append(_count_frame(index, check, tables))
     for relation, conds in by_relation.items():
-        # One pass over the relation counts all of its row-level checks.
-        counts = tables[relation].agg(
-            *[F.count_if(cond).alias(f"c{index}") for index, cond in conds]
-        )
-        pairs = F.array(
-            *[F.struct(F.lit(index).alias("idx"), F.col(f"c{index}").cast("bigint").alias("failures")) for index, _ in conds]
-        )
-        frames.append(counts.select(F.explode(pairs).alias("p")).select("p.idx", "p.failures"))
+        counts = tables[relation].agg(*[F.count_if(cond).alias(f"c{index}") for index, cond in conds])
+        frames.append(_explode_counts(counts, [index for index, _ in conds]))
+    for domain, members in by_domain.items():
+        frames.append(_domain_frame(domain, members, tables))
     if not frames:
         return []
     union = frames[0]
