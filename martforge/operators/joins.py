@@ -9,7 +9,7 @@ are known, and splits a partition made large by one hot key.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,24 +39,38 @@ def _row_bytes(df: DataFrame) -> Column:
     return total
 
 
-def fits_broadcast(
-    df: DataFrame,
+def fits_broadcast_many(
+    frames: Mapping[str, DataFrame],
     max_rows: int = BROADCAST_MAX_ROWS,
     max_bytes: int = BROADCAST_MAX_BYTES,
-) -> bool:
-    """Whether ``df`` is provably small enough to broadcast.
+) -> dict[str, bool]:
+    """Whether each frame is provably small enough to broadcast, in one Spark job.
 
-    Reads at most ``max_rows + 1`` rows of the frame as given (project it to the
-    columns the join needs first) and sums their approximate size.
+    Reads at most ``max_rows + 1`` rows of each frame as given (project it to
+    the columns the join needs first) and sums their approximate size.
     """
-    probe = (
+    if not frames:
+        return {}
+    probes = [
         df.limit(max_rows + 1)
         .agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
-        .first()
-    )
-    n_rows = int(probe["n"] or 0)
-    n_bytes = int(probe["b"] or 0)
-    return n_rows <= max_rows and n_bytes <= max_bytes
+        .select(F.lit(name).alias("name"), "n", "b")
+        for name, df in frames.items()
+    ]
+    union = probes[0]
+    for probe in probes[1:]:
+        union = union.unionByName(probe)
+    sizes = {row["name"]: (int(row["n"] or 0), int(row["b"] or 0)) for row in union.collect()}
+    return {name: sizes[name][0] <= max_rows and sizes[name][1] <= max_bytes for name in frames}
+
+
+def fits_broadcast(
+    df: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
+) -> bool:
+    """Whether ``df`` is provably small enough to broadcast (see :func:`fits_broadcast_many`)."""
+    return fits_broadcast_many({"side": df}, max_rows, max_bytes)["side"]
 
 
 def sized_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
@@ -75,6 +89,7 @@ def enrich(
     columns: Iterable[str] | Sequence[tuple[str, str]] = (),
     *,
     how: str = "inner",
+    broadcast: bool | None = None,
     max_rows: int = BROADCAST_MAX_ROWS,
     max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
@@ -84,14 +99,24 @@ def enrich(
     keeps ``df``'s key. ``columns`` are lookup column names, or
     ``(output_name, lookup_column)`` pairs. With ``how="inner"`` rows whose key is
     NULL or unmatched are dropped. The lookup side is broadcast only when its
-    measured size allows.
+    measured size allows; pass ``broadcast`` when that was already measured
+    (see :func:`lookup_side` and :func:`fits_broadcast_many`).
     """
     left_key, right_key = _key_pair(on)
+    side = lookup_side(lookup, on, columns)
+    if broadcast is None:
+        broadcast = fits_broadcast(side, max_rows, max_bytes)
+    return df.join(F.broadcast(side) if broadcast else side, on=left_key, how=how)
+
+
+def lookup_side(
+    lookup: DataFrame, on: str | tuple[str, str], columns: Iterable[str] | Sequence[tuple[str, str]] = ()
+) -> DataFrame:
+    """The projected lookup side that :func:`enrich` joins: its key, renamed to
+    the fact's key, and the requested columns."""
+    left_key, right_key = _key_pair(on)
     pairs = [(c, c) if isinstance(c, str) else c for c in columns]
-    side = lookup.select(
-        as_column(right_key).alias(left_key), *[as_column(src).alias(out) for out, src in pairs]
-    )
-    return df.join(sized_side(side, max_rows, max_bytes), on=left_key, how=how)
+    return lookup.select(as_column(right_key).alias(left_key), *[as_column(src).alias(out) for out, src in pairs])
 
 
 def enrich_all(

@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import tier
-from martforge.operators.joins import attach, enrich
+from martforge.operators.joins import attach, enrich, fits_broadcast_many, lookup_side
 from martforge.operators.projection import stage
 from martforge.operators.reshape import (
     collect_domain,
-    ids_named,
     ordered_list,
     pivot_by_lookup,
     pivot_columns,
@@ -233,15 +232,15 @@ def with_tier(df: DataFrame, total_col: str = "stat_total", alias: str = "stat_t
     return df.withColumn(alias, tier(total_col, TIER_BANDS, TIER_DEFAULT))
 
 
-def type_slots(links: DataFrame, type_kinds: DataFrame) -> DataFrame:
+def type_slots(links: DataFrame, type_kinds: DataFrame, *, broadcast: bool | None = None) -> DataFrame:
     """Per creature, the names of its slot 1 and slot 2 types."""
-    named = enrich(links, type_kinds, "type_id", ["type_name"])
+    named = enrich(links, type_kinds, "type_id", ["type_name"], broadcast=broadcast)
     return pivot_slots(named, "creature_id", "type_slot", "type_name", {1: "primary_type", 2: "secondary_type"})
 
 
-def ability_slots(links: DataFrame, abilities: DataFrame) -> DataFrame:
+def ability_slots(links: DataFrame, abilities: DataFrame, *, broadcast: bool | None = None) -> DataFrame:
     """Per creature, the names of its slot 1, 2 and 3 (hidden) abilities."""
-    named = enrich(links, abilities, "ability_id", ["ability_name"])
+    named = enrich(links, abilities, "ability_id", ["ability_name"], broadcast=broadcast)
     return pivot_slots(
         named, "creature_id", "ability_slot", "ability_name", {1: "ability_1", 2: "ability_2", 3: "hidden_ability"}
     )
@@ -259,7 +258,7 @@ def stat_rollup(stats: DataFrame, stat_kinds: DataFrame) -> DataFrame:
     is scanned and shuffled once for the profile.
     """
     domain = [e for e in collect_domain(stat_kinds, "stat_id", "stat_name") if e.name in CORE_STATS]
-    core_ids = ids_named(stat_kinds, "stat_id", "stat_name", CORE_STATS)
+    core_ids = sorted({e.id for e in domain})
     wanted = [name.replace("-", "_") for name in CORE_STATS]
     found = {e.column_name for e in domain}
     absent = [name for name in wanted if name not in found]
@@ -267,9 +266,6 @@ def stat_rollup(stats: DataFrame, stat_kinds: DataFrame) -> DataFrame:
         raise ValueError(f"stat kinds lack the core stats {absent}")
     columns = {e.column_name: e for e in domain}
     cells = pivot_columns("stat_id", "base_stat", [columns[name] for name in wanted], "max")
-    if core_ids is None:
-        wide = stats.groupBy("creature_id").agg(*cells)
-        return wide.join(stat_totals(stats, stat_kinds), "creature_id", "left")
     core_sum = F.sum(F.when(F.col("stat_id").isin(core_ids), F.col("base_stat"))).alias("stat_total")
     return stats.groupBy("creature_id").agg(*cells, core_sum)
 
@@ -308,16 +304,19 @@ def creature_profile(staged: Mapping[str, DataFrame]) -> DataFrame:
     roll-up is aggregated before its join, so no join can fan out.
     """
     creatures = staged["stg_creatures"].select("creature_id", "creature_name", "is_default_form", "national_dex")
-    base = enrich(
-        creatures,
-        staged["stg_species"],
-        "national_dex",
-        ["generation_id", "is_legendary", "is_mythical", "is_baby"],
+    species_columns = ["generation_id", "is_legendary", "is_mythical", "is_baby"]
+    small = fits_broadcast_many(
+        {
+            "species": lookup_side(staged["stg_species"], "national_dex", species_columns),
+            "types": lookup_side(staged["stg_type_kinds"], "type_id", ["type_name"]),
+            "abilities": lookup_side(staged["stg_abilities"], "ability_id", ["ability_name"]),
+        }
     )
+    base = enrich(creatures, staged["stg_species"], "national_dex", species_columns, broadcast=small["species"])
     rollups = [
         stat_rollup(staged["stg_creature_stats"], staged["stg_stat_kinds"]),
-        type_slots(staged["stg_creature_types"], staged["stg_type_kinds"]),
-        ability_slots(staged["stg_creature_abilities"], staged["stg_abilities"]),
+        type_slots(staged["stg_creature_types"], staged["stg_type_kinds"], broadcast=small["types"]),
+        ability_slots(staged["stg_creature_abilities"], staged["stg_abilities"], broadcast=small["abilities"]),
         forms_list(staged["stg_forms"]),
     ]
     profile = with_tier(attach(base, "creature_id", rollups))
@@ -331,6 +330,16 @@ def creature_measures(staged: Mapping[str, DataFrame]) -> DataFrame:
     kept. The stat name keeps its hyphens.
     """
     stats = staged["stg_creature_stats"].select("creature_id", "stat_id", "effort_value")
-    named = enrich(stats, staged["stg_stat_kinds"], "stat_id", [("stat", "stat_name")])
-    with_creature = enrich(named, staged["stg_creatures"], "creature_id", ["creature_name", "national_dex"])
+    kinds_columns = [("stat", "stat_name")]
+    creature_columns = ["creature_name", "national_dex"]
+    small = fits_broadcast_many(
+        {
+            "kinds": lookup_side(staged["stg_stat_kinds"], "stat_id", kinds_columns),
+            "creatures": lookup_side(staged["stg_creatures"], "creature_id", creature_columns),
+        }
+    )
+    named = enrich(stats, staged["stg_stat_kinds"], "stat_id", kinds_columns, broadcast=small["kinds"])
+    with_creature = enrich(
+        named, staged["stg_creatures"], "creature_id", creature_columns, broadcast=small["creatures"]
+    )
     return with_creature.select("creature_id", "creature_name", "national_dex", "stat", "effort_value")
