@@ -1,7 +1,7 @@
 """Equi-join operators: lookups, star joins, left roll-ups and anti-joins.
 
 Broadcasting is decided by a measured size, never assumed: :func:`fits_broadcast`
-counts the rows and bytes of the projected side with a bounded scan, and only a
+counts the rows and bytes of the projected side with one aggregate, and only a
 side under both limits is broadcast. Anything larger is left to a shuffled join,
 where adaptive query execution may still switch to a broadcast once real sizes
 are known, and splits a partition made large by one hot key.
@@ -46,14 +46,14 @@ def fits_broadcast_many(
 ) -> dict[str, bool]:
     """Whether each frame is provably small enough to broadcast, in one Spark job.
 
-    Reads at most ``max_rows + 1`` rows of each frame as given (project it to
-    the columns the join needs first) and sums their approximate size.
+    Counts the rows of each frame as given (project it to the columns the join
+    needs first) and sums their approximate size. The counts are global
+    aggregates, so each task sends one partial row; no rows move.
     """
     if not frames:
         return {}
     probes = [
-        df.limit(max_rows + 1)
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
+        df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
         .select(F.lit(name).alias("name"), "n", "b")
         for name, df in frames.items()
     ]

@@ -185,7 +185,7 @@ def rows_named(
     names = list(include)
     ids = ids_named(lookup, lookup_id, lookup_name, names)
     if ids is not None:
-        return df.where(as_column(on).isin(ids)) if ids else df.limit(0)
+        return df.where(as_column(on).isin(ids)) if ids else df.where(F.lit(False))
     keys = lookup.where(as_column(lookup_name).isin(names)).select(as_column(lookup_id).alias("__named_id"))
     return df.join(sized_side(keys.distinct()), as_column(on) == F.col("__named_id"), "left_semi")
 
