@@ -5,7 +5,7 @@ loops. Walking it one step per join would need as many joins as the longest
 line. Instead both walks use pointer doubling: every round, each unresolved node
 jumps to its target's target, so a line of length L is resolved in about
 log2(L) rounds. Every round is one shuffled join of the unresolved nodes with the
-current state, and the state is checkpointed to the session's shared checkpoint
+current state; its result is checkpointed to the session's shared checkpoint
 folder, so the plan stays short and a lost executor only repeats one round.
 """
 
@@ -38,6 +38,13 @@ def _parent_links(nodes: DataFrame, id_col: str, parent: Column, has_pointer: Co
     )
 
 
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def walk_to_roots(nodes: DataFrame, id_col: str, parent: Column, has_pointer: Column) -> DataFrame:
     """Follow each node's parent pointer to the base of its line.
 
@@ -52,10 +59,12 @@ def walk_to_roots(nodes: DataFrame, id_col: str, parent: Column, has_pointer: Co
     * ``cycle``: it comes back to a node already visited; ``root_id`` and
       ``depth`` are NULL.
 
-    Lines of any length are followed to the end.
+    Lines of any length are followed to the end. Resolved nodes are kept in
+    append-only checkpointed parts, so each round rewrites only the nodes still
+    walking.
     """
     links = _parent_links(nodes, id_col, parent, has_pointer)
-    state = _cut(
+    start = _cut(
         links.select(
             "id",
             F.when(F.col("parent_known"), F.col("parent")).alias("nxt"),
@@ -67,7 +76,9 @@ def walk_to_roots(nodes: DataFrame, id_col: str, parent: Column, has_pointer: Co
             F.when(~F.col("parent_known"), F.col("id")).alias("root"),
         )
     )
-    open_count = state.where(~F.col("done")).count()
+    resolved = [start.where(F.col("done"))]
+    walking = start.where(~F.col("done"))
+    open_count = walking.count()
     jump = 1
     # A node still open after a round whose jump is ``jump`` lies more than
     # ``jump - 1`` steps from its end, and all nodes of that stretch are open too,
@@ -75,7 +86,7 @@ def walk_to_roots(nodes: DataFrame, id_col: str, parent: Column, has_pointer: Co
     # whatever is still open can never end and lies on or leads into a loop.
     bound = open_count + jump
     while open_count > 0 and jump < bound:
-        targets = state.select(
+        targets = _union_all(resolved + [walking]).select(
             F.col("id").alias("t_id"),
             F.col("nxt").alias("t_nxt"),
             F.col("dist").alias("t_dist"),
@@ -83,10 +94,8 @@ def walk_to_roots(nodes: DataFrame, id_col: str, parent: Column, has_pointer: Co
             F.col("status").alias("t_status"),
             F.col("root").alias("t_root"),
         )
-        stepped = (
-            state.where(~F.col("done"))
-            .join(targets, F.col("nxt") == F.col("t_id"), "inner")
-            .select(
+        stepped = _cut(
+            walking.join(targets, F.col("nxt") == F.col("t_id"), "inner").select(
                 "id",
                 F.when(~F.col("t_done"), F.col("t_nxt")).alias("nxt"),
                 (F.col("dist") + F.col("t_dist")).alias("dist"),
@@ -95,11 +104,12 @@ def walk_to_roots(nodes: DataFrame, id_col: str, parent: Column, has_pointer: Co
                 F.col("t_root").alias("root"),
             )
         )
-        state = _cut(state.where(F.col("done")).unionByName(stepped))
-        open_count = state.where(~F.col("done")).count()
+        resolved.append(stepped.where(F.col("done")))
+        walking = stepped.where(~F.col("done"))
+        open_count = walking.count()
         jump *= 2
         bound = min(bound, open_count + jump)
-    return state.select(
+    return _union_all(resolved + [walking]).select(
         "id",
         F.col("root").alias("root_id"),
         F.when(F.col("done"), F.col("dist")).alias("depth"),

@@ -78,6 +78,9 @@ def _swap(spark: SparkSession, database: str, side: str, table: str) -> None:
         else:
             spark.sql(f"DROP TABLE {target}")
     spark.sql(f"ALTER TABLE {qualified(database, side)} RENAME TO {target}")
+    # The new table lives at the old table's path: drop any file listing this
+    # session cached for it, so the next read sees the new files.
+    spark.catalog.refreshTable(target)
 
 
 def publish_view(spark: SparkSession, name: str, query: DataFrame | str, database: str | None = None) -> None:

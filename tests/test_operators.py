@@ -180,3 +180,35 @@ def test_count_failures_matches_violation_frames(spark):
 def test_distinct_keys(spark):
     df = spark.createDataFrame([(1, 1), (1, 1), (2, None)], "a bigint, b bigint")
     assert distinct_keys(df, "a").count() == 2 and distinct_keys(df, ["a", "b"]).count() == 2
+
+
+def test_hot_key_join_is_split(spark):
+    """A key holding a third of the fact rows is split across tasks when the
+    lookup side is too large to broadcast."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        n = 30000
+        fact = spark.range(n).select(
+            F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("ref"), F.col("id").alias("v")
+        )
+        lookup = spark.range(n).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
+        joined = enrich(fact, lookup, ("ref", "key"), ["twice"], max_rows=10)
+        assert len(joined.collect()) == n
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "skew=true" in plan
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
