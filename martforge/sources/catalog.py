@@ -1,13 +1,16 @@
 """Catalog operations: databases, whole-table replacement, views and scans.
 
-Tables are managed Parquet tables, so the catalog owns their files. A table is
-replaced by writing the new rows to a side table first and swapping names only
-after that write has finished: a failed write leaves the old table exactly as it
-was, and no reader ever sees a partly written table.
+Stored tables are managed Parquet tables, so the catalog owns their files. A
+table is published under its name as a view over its current version: a
+replacement writes a new version first and then repoints the name in one
+catalog operation, so a failed write leaves the old version exactly as it was,
+and no reader ever sees a partly written or missing table. Version names are
+unique, so a replacement never collides with folders left by earlier runs.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Mapping
 
@@ -38,6 +41,16 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(qualified(database, table))
 
 
+# Versions this process wrote and published, by (database, name); only these
+# are dropped once superseded.
+_PUBLISHED: dict[tuple[str, str], str] = {}
+_PUBLISHED_LOCK = threading.Lock()
+
+
+class NameTakenError(RuntimeError):
+    """The name is held by a table this library did not publish."""
+
+
 def replace_table(
     df: DataFrame,
     database: str,
@@ -46,41 +59,44 @@ def replace_table(
     location: str | None = None,
     format: str = "parquet",
 ) -> int:
-    """Fully replace ``database.table`` with ``df``, schema included.
-
-    The database is created if needed. Rows are written to a uniquely named side
-    table; only when that write succeeds is the old table dropped and the side
-    table renamed into place. Returns the number of rows written, counted by an
-    observation during the write rather than by a second scan.
+    """Fully replace the table published as ``database.table`` with ``df``.
+
+    The rows are written to a new managed table ``<table>__v<id>``; only when
+    that write has succeeded does the name switch to it, in one catalog
+    operation: the name is a view over the current version. A failed write
+    leaves the previous version published and untouched, readers never see a
+    half-written or missing table, and the schema is replaced, never merged.
+    Returns the number of rows written, counted by an observation during the
+    write rather than by a second scan. A version this process published earlier
+    is dropped once superseded; versions left by earlier runs are kept for the
+    team's own retention.
     """
     spark = df.sparkSession
     ensure_database(spark, database, location)
-    side = f"{table}__next_{uuid.uuid4().hex[:12]}"
-    observation = Observation(f"rows_{side}")
+    version = f"{table}__v{uuid.uuid4().hex[:16]}"
+    observation = Observation(f"rows_{version}")
     counted = df.observe(observation, F.count(F.lit(1)).alias("n_rows"))
     try:
-        counted.write.format(format).mode("errorifexists").saveAsTable(qualified(database, side))
+        counted.write.format(format).mode("errorifexists").saveAsTable(qualified(database, version))
     except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, side)}")
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, version)}")
         raise
     n_rows = int(observation.get.get("n_rows", 0))
-    _swap(spark, database, side, table)
+    _publish(spark, database, table, version)
+    with _PUBLISHED_LOCK:
+        previous = _PUBLISHED.get((database, table))
+        _PUBLISHED[(database, table)] = version
+    if previous and previous != version:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, previous)}")
     return n_rows
 
 
-def _swap(spark: SparkSession, database: str, side: str, table: str) -> None:
-    """Move the finished side table into the target name."""
+def _publish(spark: SparkSession, database: str, table: str, version: str) -> None:
+    """Point ``database.table`` at the finished version."""
     target = qualified(database, table)
-    if spark.catalog.tableExists(target):
-        kind = spark.catalog.getTable(target).tableType
-        if kind == "VIEW":
-            spark.sql(f"DROP VIEW {target}")
-        else:
-            spark.sql(f"DROP TABLE {target}")
-    spark.sql(f"ALTER TABLE {qualified(database, side)} RENAME TO {target}")
-    # The new table lives at the old table's path: drop any file listing this
-    # session cached for it, so the next read sees the new files.
-    spark.catalog.refreshTable(target)
+    if spark.catalog.tableExists(target) and spark.catalog.getTable(target).tableType != "VIEW":
+        raise NameTakenError(f"{database}.{table} is a stored table, not one published by replace_table")
+    spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM {qualified(database, version)}")
 
 
 def publish_view(spark: SparkSession, name: str, query: DataFrame | str, database: str | None = None) -> None:

@@ -20,17 +20,18 @@ from martforge.sources import (
     row_counts,
     scan,
 )
+from martforge.sources.catalog import NameTakenError
 
 # Made-up rows: a quoted value with a doubled quote and a comma, surrounding
 # blanks and a tab, a blank cell, an all-blank column, a code with leading zeros
 # and an empty quoted string.
 CSV_TEXT = (
-    'id,name,code,empty,`order`\n'
+    'id,name,code,empty,order\n'
     '1,"a ""q"", b",007,,10\n'
     '2, spaced\t,12,,\n'
     '3,"",,,30\n'
     '4,plain,none,,40\n'
-).replace("`order`", "order")
+)
 
 
 def _write(tmp_path, name: str, text: str) -> str:
@@ -77,7 +78,8 @@ def test_malformed_line_fails_and_keeps_old_table(spark, tmp_path):
     with pytest.raises(Exception):
         replace_table(read_csv(spark, bad, schema=schema), "src_test", "numbers")
     assert sorted(tuple(r) for r in scan(spark, "numbers", "src_test").collect()) == [(1, 10), (2, 20)]
-    assert [t.name for t in spark.catalog.listTables("src_test") if t.name.startswith("numbers__")] == []
+    versions = [t.name for t in spark.catalog.listTables("src_test") if t.name.startswith("numbers__v")]
+    assert len(versions) == 1
 
 
 def test_replace_table_replaces_schema_and_creates_database(spark):
@@ -88,6 +90,22 @@ def test_replace_table_replaces_schema_and_creates_database(spark):
     again = replace_table(narrow, "src_new_db", "t")
     stored = scan(spark, "t", "src_new_db")
     assert again == 1 and stored.columns == ["id", "name"] and [tuple(r) for r in stored.collect()] == [(2, "b")]
+    assert len([t for t in spark.catalog.listTables("src_new_db") if t.name.startswith("t__v")]) == 1
+
+
+def test_replace_after_read_sees_new_rows(spark):
+    replace_table(spark.createDataFrame([(1,)], "id bigint"), "src_reread", "t")
+    assert scan(spark, "t", "src_reread").count() == 1
+    replace_table(spark.createDataFrame([(1,), (2,)], "id bigint"), "src_reread", "t")
+    assert scan(spark, "t", "src_reread").count() == 2
+
+
+def test_replace_refuses_a_foreign_table(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS src_foreign")
+    spark.createDataFrame([(1,)], "id bigint").write.mode("overwrite").saveAsTable("src_foreign.kept")
+    with pytest.raises(NameTakenError):
+        replace_table(spark.createDataFrame([(2,)], "id bigint"), "src_foreign", "kept")
+    assert [tuple(r) for r in spark.table("src_foreign.kept").collect()] == [(1,)]
 
 
 def test_view_is_published_without_rows(spark):
