@@ -26,52 +26,53 @@ from martforge.sources.catalog import replace_table, scan
 MART_DATABASE = "mart"
 
 PROFILE_SQL = """
-WITH stats_wide AS (
+WITH stat_cells AS (
     SELECT s.creature_id,
-           max(CASE WHEN k.identifier = 'hp' THEN s.base_stat END) AS hp,
-           max(CASE WHEN k.identifier = 'attack' THEN s.base_stat END) AS attack,
-           max(CASE WHEN k.identifier = 'defense' THEN s.base_stat END) AS defense,
-           max(CASE WHEN k.identifier = 'special-attack' THEN s.base_stat END) AS special_attack,
-           max(CASE WHEN k.identifier = 'special-defense' THEN s.base_stat END) AS special_defense,
-           max(CASE WHEN k.identifier = 'speed' THEN s.base_stat END) AS speed
-    FROM creature_stats s JOIN stat_kinds k ON s.stat_id = k.id
+           max(s.base_stat) FILTER (WHERE k.identifier = 'hp') AS hp,
+           max(s.base_stat) FILTER (WHERE k.identifier = 'attack') AS attack,
+           max(s.base_stat) FILTER (WHERE k.identifier = 'defense') AS defense,
+           max(s.base_stat) FILTER (WHERE k.identifier = 'special-attack') AS special_attack,
+           max(s.base_stat) FILTER (WHERE k.identifier = 'special-defense') AS special_defense,
+           max(s.base_stat) FILTER (WHERE k.identifier = 'speed') AS speed,
+           CAST(sum(s.base_stat) FILTER (WHERE k.identifier IN
+                ('hp', 'attack', 'defense', 'special-attack', 'special-defense', 'speed')) AS BIGINT) AS stat_total,
+           count(*) FILTER (WHERE k.identifier IN
+                ('hp', 'attack', 'defense', 'special-attack', 'special-defense', 'speed')) AS core_rows
+    FROM creature_stats s JOIN stat_kinds k ON k.id = s.stat_id
     GROUP BY s.creature_id
 ),
-totals AS (
-    SELECT s.creature_id, CAST(sum(s.base_stat) AS BIGINT) AS stat_total
-    FROM creature_stats s JOIN stat_kinds k ON s.stat_id = k.id
-    WHERE k.identifier IN ('hp', 'attack', 'defense', 'special-attack', 'special-defense', 'speed')
-    GROUP BY s.creature_id
-),
-types AS (
-    SELECT t.creature_id,
-           max(CASE WHEN t.slot = 1 THEN k.identifier END) AS primary_type,
-           max(CASE WHEN t.slot = 2 THEN k.identifier END) AS secondary_type
-    FROM creature_types t JOIN type_kinds k ON t.type_id = k.id
-    GROUP BY t.creature_id
+type_names AS (
+    SELECT l.creature_id,
+           max(k.identifier) FILTER (WHERE l.slot = 1) AS primary_type,
+           max(k.identifier) FILTER (WHERE l.slot = 2) AS secondary_type
+    FROM creature_types l JOIN type_kinds k ON k.id = l.type_id
+    GROUP BY l.creature_id
 ),
-abilities_by_slot AS (
+ability_names AS (
     SELECT l.creature_id,
-           max(CASE WHEN l.slot = 1 THEN a.identifier END) AS ability_1,
-           max(CASE WHEN l.slot = 2 THEN a.identifier END) AS ability_2,
-           max(CASE WHEN l.slot = 3 THEN a.identifier END) AS hidden_ability
-    FROM creature_abilities l JOIN abilities a ON l.ability_id = a.id
+           max(a.identifier) FILTER (WHERE l.slot = 1) AS ability_1,
+           max(a.identifier) FILTER (WHERE l.slot = 2) AS ability_2,
+           max(a.identifier) FILTER (WHERE l.slot = 3) AS hidden_ability
+    FROM creature_abilities l JOIN abilities a ON a.id = l.ability_id
     GROUP BY l.creature_id
 ),
-form_lists AS (
+suffixes AS (
     SELECT creature_id, string_agg(form_identifier, ', ' ORDER BY id, form_identifier) AS forms_list
     FROM forms
     GROUP BY creature_id
+),
+totals AS (
+    SELECT creature_id, CASE WHEN core_rows > 0 THEN stat_total END AS stat_total FROM stat_cells
 )
 SELECT c.id AS creature_id,
        c.identifier AS creature_name,
-       CAST(c.is_default AS BOOLEAN) AS is_default_form,
+       c.is_default <> 0 AS is_default_form,
        f.forms_list,
        sp.id AS national_dex,
        sp.generation_id,
-       CAST(sp.is_legendary AS BOOLEAN) AS is_legendary,
-       CAST(sp.is_mythical AS BOOLEAN) AS is_mythical,
-       CAST(sp.is_baby AS BOOLEAN) AS is_baby,
+       sp.is_legendary <> 0 AS is_legendary,
+       sp.is_mythical <> 0 AS is_mythical,
+       sp.is_baby <> 0 AS is_baby,
        t.primary_type,
        t.secondary_type,
        a.ability_1,
@@ -85,12 +86,12 @@ SELECT c.id AS creature_id,
             WHEN tot.stat_total >= 320 THEN 'C - Below average'
             ELSE 'D - Weak' END AS stat_tier
 FROM creatures c
-JOIN species sp ON c.species_id = sp.id
-LEFT JOIN stats_wide w ON c.id = w.creature_id
-LEFT JOIN totals tot ON c.id = tot.creature_id
-LEFT JOIN types t ON c.id = t.creature_id
-LEFT JOIN abilities_by_slot a ON c.id = a.creature_id
-LEFT JOIN form_lists f ON c.id = f.creature_id
+JOIN species sp ON sp.id = c.species_id
+LEFT JOIN stat_cells w ON w.creature_id = c.id
+LEFT JOIN totals tot ON tot.creature_id = c.id
+LEFT JOIN type_names t ON t.creature_id = c.id
+LEFT JOIN ability_names a ON a.creature_id = c.id
+LEFT JOIN suffixes f ON f.creature_id = c.id
 """
 
 MEASURES_SQL = """

@@ -31,19 +31,19 @@ DOMAIN_PREFIX = "base_"
 CORE_STAT_LIST_SQL = "('hp', 'attack', 'defense', 'special-attack', 'special-defense', 'speed')"
 
 TYPE_SLOTS_SQL = """
-SELECT t.creature_id,
-       max(CASE WHEN t.slot = 1 THEN k.identifier END) AS primary_type,
-       max(CASE WHEN t.slot = 2 THEN k.identifier END) AS secondary_type
-FROM creature_types t JOIN type_kinds k ON t.type_id = k.id
-GROUP BY t.creature_id
+SELECT l.creature_id,
+       max(k.identifier) FILTER (WHERE l.slot = 1) AS primary_type,
+       max(k.identifier) FILTER (WHERE l.slot = 2) AS secondary_type
+FROM creature_types l JOIN type_kinds k ON k.id = l.type_id
+GROUP BY l.creature_id
 """
 
 ABILITY_SLOTS_SQL = """
 SELECT l.creature_id,
-       max(CASE WHEN l.slot = 1 THEN a.identifier END) AS ability_1,
-       max(CASE WHEN l.slot = 2 THEN a.identifier END) AS ability_2,
-       max(CASE WHEN l.slot = 3 THEN a.identifier END) AS hidden_ability
-FROM creature_abilities l JOIN abilities a ON l.ability_id = a.id
+       max(a.identifier) FILTER (WHERE l.slot = 1) AS ability_1,
+       max(a.identifier) FILTER (WHERE l.slot = 2) AS ability_2,
+       max(a.identifier) FILTER (WHERE l.slot = 3) AS hidden_ability
+FROM creature_abilities l JOIN abilities a ON a.id = l.ability_id
 GROUP BY l.creature_id
 """
 
@@ -79,7 +79,7 @@ SELECT DISTINCT creature_id FROM creature_stats
 def _stat_pivot_sql(agg: str, value: str, prefix: str) -> str:
     names = ["hp", "attack", "defense", "special-attack", "special-defense", "speed", "accuracy", "evasion", "special"]
     cells = ",\n       ".join(
-        f"{agg}(CASE WHEN k.identifier = '{n}' THEN s.{value} END) AS {prefix}{n.replace('-', '_')}" for n in names
+        f"{agg}(s.{value}) FILTER (WHERE k.identifier = '{n}') AS {prefix}{n.replace('-', '_')}" for n in names
     )
     return f"""
 SELECT * FROM (
