@@ -3,9 +3,10 @@
 There are two views of every check. The violation frames (:func:`not_null`,
 :func:`unique`, :func:`relationship`, ...) return the offending rows or values
 for inspection. :func:`run_checks` counts failures for a whole list of checks at
-once: row-level checks on one relation share a single aggregation pass, keys are
-pre-aggregated before any join so a hot key moves as one row, and all counts come
-back in one small collect, bounded by the number of declared checks.
+once: row-level checks on one relation share a single aggregation pass, all key
+checks share one grouping with map-side partial counts, so a hot key moves as one
+row per task, and all counts come back in one small collect, bounded by the
+number of declared checks.
 """
 
 from __future__ import annotations
@@ -198,49 +199,63 @@ def _explode_counts(counts: DataFrame, indexes: Sequence[int]) -> DataFrame:
     return counts.select(F.explode(pairs).alias("p")).select("p.idx", "p.failures")
 
 
-def _domain_frame(
-    domain: tuple[str, str], members: Sequence[tuple[int, Check]], tables: Mapping[str, DataFrame]
+def _domains_frame(
+    by_domain: Mapping[tuple[str, str], Sequence[tuple[int, Check]]], tables: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Counts for every check on one key domain, in a single shuffle.
+    """Counts for every check on every key domain, in a single shuffle.
 
     A domain is a key column of one relation. Its members are the uniqueness
     check on that column and the relationship (or reconciliation) checks whose
-    target it is. The key values of the domain and of every child are tagged,
-    unioned and grouped once by key, with map-side partial counts, so a hot key
-    crosses the network as one row per map task. Per key, the group gives the
-    number of domain rows and of each child's rows; uniqueness fails where the
-    domain count exceeds one, and a child's rows are orphans where it is zero.
+    target it is. The key values of every domain and of every child are tagged,
+    unioned and grouped once by (domain, key), with map-side partial counts, so
+    a hot key crosses the network as one row per map task. Per group, the counts
+    give the number of domain rows and of each child's rows; uniqueness fails
+    where the domain count exceeds one, and a child's rows are orphans where it
+    is zero.
     """
-    relation, column = domain
-    parent = tables[relation]
-    key_type = parent.schema[column].dataType
-    parent_key = as_column(column)
-    parts = [parent.where(parent_key.isNotNull()).select(parent_key.alias("__k"), F.lit(-1).alias("__tag"))]
-    children = [(i, c) for i, c in members if c.check_name in (RELATIONSHIPS, RECONCILIATION)]
-    for index, check in children:
-        child = tables[check.relation]
-        if check.check_name == RECONCILIATION:
-            rows, key = child, as_column(check.columns[0])
-        else:
-            rows = child.where(as_column(check.columns[0]).isNotNull())
-            key = _child_key(check.columns[0], check.parse_text)
-        parts.append(rows.select(key.cast(key_type).alias("__k"), F.lit(index).alias("__tag")))
+    domains = list(by_domain.items())
+    key_types = {tables[relation].schema[column].dataType for (relation, column), _ in domains}
+    key_type = key_types.pop() if len(key_types) == 1 else T.StringType()
+    parts: list[DataFrame] = []
+    children: list[int] = []
+    for position, ((relation, column), members) in enumerate(domains):
+        parent_key = as_column(column)
+        parts.append(
+            tables[relation]
+            .where(parent_key.isNotNull())
+            .select(F.lit(position).alias("__d"), parent_key.cast(key_type).alias("__k"), F.lit(-1).alias("__tag"))
+        )
+        for index, check in members:
+            if check.check_name == UNIQUE:
+                continue
+            child = tables[check.relation]
+            if check.check_name == RECONCILIATION:
+                rows, key = child, as_column(check.columns[0])
+            else:
+                rows = child.where(as_column(check.columns[0]).isNotNull())
+                key = _child_key(check.columns[0], check.parse_text)
+            parts.append(rows.select(F.lit(position).alias("__d"), key.cast(key_type).alias("__k"), F.lit(index).alias("__tag")))
+            children.append(index)
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
     tag = F.col("__tag")
-    per_key = union.groupBy("__k").agg(
+    per_key = union.groupBy("__d", "__k").agg(
         F.count_if(tag == -1).alias("__domain_rows"),
-        *[F.count_if(tag == index).alias(f"n{index}") for index, _ in children],
+        *[F.count_if(tag == index).alias(f"n{index}") for index in children],
     )
     found = F.col("__domain_rows")
     aggregates = []
-    for index, check in members:
-        if check.check_name == UNIQUE:
-            aggregates.append(F.count_if(found > 1).alias(f"c{index}"))
-        else:
-            aggregates.append(F.coalesce(F.sum(F.when(found == 0, F.col(f"n{index}"))), F.lit(0)).alias(f"c{index}"))
-    return _explode_counts(per_key.agg(*aggregates), [index for index, _ in members])
+    indexes = []
+    for position, (_, members) in enumerate(domains):
+        for index, check in members:
+            indexes.append(index)
+            if check.check_name == UNIQUE:
+                aggregates.append(F.count_if((F.col("__d") == position) & (found > 1)).alias(f"c{index}"))
+            else:
+                orphans = F.sum(F.when(found == 0, F.col(f"n{index}")))
+                aggregates.append(F.coalesce(orphans, F.lit(0)).alias(f"c{index}"))
+    return _explode_counts(per_key.agg(*aggregates), indexes)
 
 
 def _domain_of(check: Check) -> tuple[str, str] | None:
@@ -259,8 +274,8 @@ def count_failures(checks: Sequence[Check], tables: Mapping[str, DataFrame]) ->
     Failures are offending rows for not-null, relationship, range and
     reconciliation checks, and offending distinct values or tuples for the
     uniqueness, combination and accepted-values checks. Row-level checks of one
-    relation share one aggregation pass; uniqueness and relationship checks on
-    one key share one grouping (see :func:`_domain_frame`).
+    relation share one aggregation pass; all uniqueness and relationship checks
+    share one grouping by (key domain, key) (see :func:`_domains_frame`).
     """
     frames: list[DataFrame] = []
     by_relation: dict[str, list[tuple[int, Column]]] = {}
@@ -277,8 +292,8 @@ def count_failures(checks: Sequence[Check], tables: Mapping[str, DataFrame]) ->
     for relation, conds in by_relation.items():
         counts = tables[relation].agg(*[F.count_if(cond).alias(f"c{index}") for index, cond in conds])
         frames.append(_explode_counts(counts, [index for index, _ in conds]))
-    for domain, members in by_domain.items():
-        frames.append(_domain_frame(domain, members, tables))
+    if by_domain:
+        frames.append(_domains_frame(by_domain, tables))
     if not frames:
         return []
     union = frames[0]
