@@ -1,7 +1,7 @@
 """Equi-join operators: lookups, star joins, left roll-ups and anti-joins.
 
 Broadcasting is decided by a measured size, never assumed: :func:`fits_broadcast`
-counts the rows and bytes of the projected side with one aggregate, and only a
+counts the rows and then the bytes of the projected side, and only a
 side under both limits is broadcast. Anything larger is left to a shuffled join,
 where adaptive query execution may still switch to a broadcast once real sizes
 are known, and splits a partition made large by one hot key.
@@ -39,29 +39,34 @@ def _row_bytes(df: DataFrame) -> Column:
     return total
 
 
+def _collect_per_frame(frames: Mapping[str, DataFrame], measure) -> dict[str, int]:
+    """One global aggregate per frame, all in one Spark job; each task sends
+    one partial row, so no rows move."""
+    probes = [df.agg(measure(df).alias("m")).select(F.lit(name).alias("name"), "m") for name, df in frames.items()]
+    union = probes[0]
+    for probe in probes[1:]:
+        union = union.unionByName(probe)
+    return {row["name"]: int(row["m"] or 0) for row in union.collect()}
+
+
 def fits_broadcast_many(
     frames: Mapping[str, DataFrame],
     max_rows: int = BROADCAST_MAX_ROWS,
     max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> dict[str, bool]:
-    """Whether each frame is provably small enough to broadcast, in one Spark job.
+    """Whether each frame is provably small enough to broadcast.
 
-    Counts the rows of each frame as given (project it to the columns the join
-    needs first) and sums their approximate size. The counts are global
-    aggregates, so each task sends one partial row; no rows move.
+    Pass each frame projected to the columns the join needs. Rows are counted
+    first, which needs no column data; only frames within ``max_rows`` then have
+    their values' sizes summed, so a large side is never scanned to learn that
+    it is large.
     """
     if not frames:
         return {}
-    probes = [
-        df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
-        .select(F.lit(name).alias("name"), "n", "b")
-        for name, df in frames.items()
-    ]
-    union = probes[0]
-    for probe in probes[1:]:
-        union = union.unionByName(probe)
-    sizes = {row["name"]: (int(row["n"] or 0), int(row["b"] or 0)) for row in union.collect()}
-    return {name: sizes[name][0] <= max_rows and sizes[name][1] <= max_bytes for name in frames}
+    rows = _collect_per_frame(frames, lambda df: F.count(F.lit(1)))
+    few = {name: df for name, df in frames.items() if rows[name] <= max_rows}
+    sizes = _collect_per_frame(few, lambda df: F.sum(_row_bytes(df))) if few else {}
+    return {name: name in sizes and sizes[name] <= max_bytes for name in frames}
 
 
 def fits_broadcast(
