@@ -210,6 +210,13 @@ def total(
     return selected.groupBy(as_column(key)).agg(F.sum(as_column(value)).alias(alias))
 
 
+def _listagg(value: str, order: Sequence[str], sep: str) -> Column:
+    literal_sep = sep.replace("\\", "\\\\").replace("'", "\\'")
+    refs = ["`" + name.replace("`", "``") + "`" for name in (value, *order)]
+    ordering = ", ".join(f"{ref} ASC NULLS LAST" for ref in refs[1:])
+    return F.expr(f"listagg({refs[0]}, '{literal_sep}') WITHIN GROUP (ORDER BY {ordering})")
+
+
 def ordered_list(
     df: DataFrame,
     key: str,
@@ -217,20 +224,33 @@ def ordered_list(
     order_by: str,
     sep: str = ", ",
     alias: str = "list",
+    pieces: int | None = None,
 ) -> DataFrame:
     """Join each group's non-NULL strings with ``sep``, ordered by ``order_by``.
 
     Ties on ``order_by`` are broken by the value itself, so the result does not
-    depend on the input order. A group with no non-NULL value gives NULL. The
-    list of one group is built in one task, as the result is one value.
+    depend on the input order. A group with no non-NULL value gives NULL.
+
+    A key may hold a large share of the rows, so no group is ordered in one
+    task: the rows are range-partitioned on ``(key, order_by)`` into ``pieces``
+    ordered ranges (the session's shuffle partitions by default), each range's
+    part of a group is ordered and joined in its own task, and a group's few
+    parts are then joined in range order. Only the finished value of a group
+    is ever held by one task.
     """
-    literal_sep = sep.replace("\\", "\\\\").replace("'", "\\'")
-    value_ref = "`" + value.replace("`", "``") + "`"
-    order_ref = "`" + order_by.replace("`", "``") + "`"
-    listing = F.expr(
-        f"listagg({value_ref}, '{literal_sep}') WITHIN GROUP (ORDER BY {order_ref} ASC NULLS LAST, {value_ref} ASC)"
+    count = pieces or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.where(as_column(value).isNotNull()).repartitionByRange(
+        count, as_column(key).asc(), as_column(order_by).asc_nulls_last()
+    )
+    parts = (
+        ranged.select(as_column(key).alias(key), as_column(value).alias(value), as_column(order_by).alias(order_by),
+                      F.spark_partition_id().alias("__piece"))
+        .groupBy(key, "__piece")
+        .agg(_listagg(value, [order_by, value], sep).alias("__part"))
     )
-    return df.groupBy(as_column(key)).agg(listing.alias(alias))
+    joined = parts.groupBy(key).agg(_listagg("__part", ["__piece"], sep).alias(alias))
+    keys = df.select(as_column(key).alias(key)).distinct()
+    return keys.join(joined, key, "left")
 
 
 def distinct_keys(df: DataFrame, columns: str | Sequence[str]) -> DataFrame:

@@ -212,3 +212,22 @@ def test_hot_key_join_is_split(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_ordered_list_splits_hot_group(spark):
+    rows = [(1, f"v{i:05d}", 5000 - i) for i in range(5000)] + [(2, "x", 1), (2, None, 2), (3, None, 1)]
+    df = spark.createDataFrame(rows, "k bigint, v string, o bigint")
+    listed = ordered_list(df, "k", "v", "o", pieces=8)
+    got = {r["k"]: r["list"] for r in listed.collect()}
+    assert got[1] == ", ".join(f"v{i:05d}" for i in reversed(range(5000)))
+    assert got[2] == "x" and got[3] is None
+    plan = listed._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan
+    pieces = (
+        df.repartitionByRange(8, F.col("k").asc(), F.col("o").asc_nulls_last())
+        .where("k = 1")
+        .select(F.spark_partition_id().alias("p"))
+        .distinct()
+        .count()
+    )
+    assert pieces > 1
