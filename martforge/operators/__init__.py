@@ -6,6 +6,8 @@ from martforge.operators.joins import (
     enrich,
     enrich_all,
     fits_broadcast,
+    fits_broadcast_many,
+    lookup_side,
     missing_from,
     sized_side,
 )
@@ -50,8 +52,10 @@ __all__ = [
     "enrich_all",
     "find_cycles",
     "fits_broadcast",
+    "fits_broadcast_many",
     "keep_values",
     "lookup_domain",
+    "lookup_side",
     "missing_from",
     "not_null",
     "ordered_list",
