@@ -96,3 +96,17 @@ def test_walks_on_tables(spark, scale):
     assert _collect_lineage(species_lineages(species)) == brute_lineage(rows)
     got = {r["species_id"]: r["cycle_length"] for r in species_cycles(species).collect()}
     assert got == brute_cycles(rows)
+
+
+def test_long_lines_and_loops(spark):
+    line = [(1, None)] + [(n, str(n - 1)) for n in range(2, 3001)]
+    loop = [(10000 + i, str(10000 + (i + 1) % 500)) for i in range(500)]
+    tail = [(20000, "10000")] + [(20000 + i, str(20000 + i - 1)) for i in range(1, 1000)]
+    rows = line + loop + tail
+    species = spark.createDataFrame(rows, SCHEMA)
+    got = _collect_lineage(species_lineages(species))
+    assert got[3000] == (1, 2999, "ok")
+    assert got[10123] == (None, None, "cycle") and got[20999] == (None, None, "cycle")
+    assert got == brute_lineage(rows)
+    cycles = {r["species_id"]: r["cycle_length"] for r in species_cycles(species).collect()}
+    assert cycles == {10000 + i: 500 for i in range(500)}
