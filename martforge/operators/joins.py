@@ -126,12 +126,22 @@ def lookup_side(
 
 def enrich_all(
     fact: DataFrame,
-    dimensions: Iterable[tuple[DataFrame, str | tuple[str, str], Iterable]],
+    dimensions: Sequence[tuple[DataFrame, str | tuple[str, str], Iterable]],
+    *,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
-    """Inner-join a long fact to several dimensions at the fact's grain."""
+    """Inner-join a long fact to several dimensions at the fact's grain.
+
+    ``dimensions`` holds ``(lookup, on, columns)`` triples as for :func:`enrich`.
+    All dimensions are measured in one probe job; each is broadcast only when
+    its measured size allows.
+    """
+    sides = {str(i): lookup_side(lookup, on, columns) for i, (lookup, on, columns) in enumerate(dimensions)}
+    small = fits_broadcast_many(sides, max_rows, max_bytes)
     out = fact
-    for lookup, on, columns in dimensions:
-        out = enrich(out, lookup, on, columns)
+    for i, (lookup, on, columns) in enumerate(dimensions):
+        out = enrich(out, lookup, on, columns, broadcast=small[str(i)])
     return out
 
 

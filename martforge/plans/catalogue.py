@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import tier
-from martforge.operators.joins import attach, enrich, fits_broadcast_many, lookup_side
+from martforge.operators.joins import attach, enrich, enrich_all, fits_broadcast_many, lookup_side
 from martforge.operators.projection import stage
 from martforge.operators.reshape import (
     collect_domain,
@@ -330,16 +330,11 @@ def creature_measures(staged: Mapping[str, DataFrame]) -> DataFrame:
     kept. The stat name keeps its hyphens.
     """
     stats = staged["stg_creature_stats"].select("creature_id", "stat_id", "effort_value")
-    kinds_columns = [("stat", "stat_name")]
-    creature_columns = ["creature_name", "national_dex"]
-    small = fits_broadcast_many(
-        {
-            "kinds": lookup_side(staged["stg_stat_kinds"], "stat_id", kinds_columns),
-            "creatures": lookup_side(staged["stg_creatures"], "creature_id", creature_columns),
-        }
-    )
-    named = enrich(stats, staged["stg_stat_kinds"], "stat_id", kinds_columns, broadcast=small["kinds"])
-    with_creature = enrich(
-        named, staged["stg_creatures"], "creature_id", creature_columns, broadcast=small["creatures"]
+    with_creature = enrich_all(
+        stats,
+        [
+            (staged["stg_stat_kinds"], "stat_id", [("stat", "stat_name")]),
+            (staged["stg_creatures"], "creature_id", ["creature_name", "national_dex"]),
+        ],
     )
     return with_creature.select("creature_id", "creature_name", "national_dex", "stat", "effort_value")
