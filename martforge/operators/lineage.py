@@ -20,11 +20,27 @@ OK = "ok"
 BROKEN = "broken"
 CYCLE = "cycle"
 
+# The nodes still walking are broadcast once at most this many are left: their
+# rows are fixed-width (ids, a distance, a flag), so the count bounds the size.
+WALKING_BROADCAST_ROWS = 1_000_000
+
+
+def _walking_side(walking: DataFrame, count: int) -> DataFrame:
+    """Broadcast the open nodes when their counted number is small enough, so
+    the large resolved side is joined without being shuffled."""
+    return F.broadcast(walking) if count <= WALKING_BROADCAST_ROWS else walking
+
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A broadcast join keeps the streamed side's partitions, and that side is a
+    union of earlier rounds; the result is coalesced to the session's shuffle
+    partitions so the partition count stays flat from round to round.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.coalesce(partitions).checkpoint(eager=True)
 
 
 def _parent_links(nodes: DataFrame, id_col: str, parent: Column, has_pointer: Column) -> DataFrame:
@@ -95,7 +111,7 @@ def walk_to_roots(nodes: DataFrame, id_col: str, parent: Column, has_pointer: Co
             F.col("root").alias("t_root"),
         )
         stepped = _cut(
-            walking.join(targets, F.col("nxt") == F.col("t_id"), "inner").select(
+            _walking_side(walking, open_count).join(targets, F.col("nxt") == F.col("t_id"), "inner").select(
                 "id",
                 F.when(~F.col("t_done"), F.col("t_nxt")).alias("nxt"),
                 (F.col("dist") + F.col("t_dist")).alias("dist"),
@@ -135,6 +151,7 @@ def find_cycles(nodes: DataFrame, id_col: str, parent: Column, has_pointer: Colu
     )
     size = state.count()
     span = 1
+    # The loop set keeps its size every round, so one count bounds it throughout.
     # After ``span >= size`` steps every walk has entered its loop, and the
     # lowest id seen over ``span`` steps from a loop node is its loop's label.
     while span < size:
@@ -142,7 +159,7 @@ def find_cycles(nodes: DataFrame, id_col: str, parent: Column, has_pointer: Colu
             F.col("id").alias("t_id"), F.col("jump").alias("t_jump"), F.col("low").alias("t_low")
         )
         state = _cut(
-            state.join(targets, F.col("jump") == F.col("t_id"), "inner").select(
+            _walking_side(state, size).join(targets, F.col("jump") == F.col("t_id"), "inner").select(
                 "id", F.col("t_jump").alias("jump"), F.least("low", "t_low").alias("low")
             )
         )
