@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command; returns the process exit code."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"martforge-{args.command}").getOrCreate()
     if args.command == "ingest":

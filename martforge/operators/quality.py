@@ -152,6 +152,7 @@ class Check:
 
     @property
     def columns_label(self) -> str:
+        """The checked columns joined by ', ', as reports show them."""
         return ", ".join(self.columns)
 
 
