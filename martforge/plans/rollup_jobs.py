@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from martforge.operators.joins import enrich, missing_from
 from martforge.operators.reshape import distinct_keys, lookup_domain, rows_named
 from martforge.operators.sketches import approx_distinct_by
+from martforge.sources.catalog import publish_view, scan
 from martforge.plans.catalogue import (
     CORE_STATS,
+    MEASURES_VIEW,
     ability_slots,
     forms_list,
     measures_wide,
@@ -189,9 +191,14 @@ def measure_creature_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measures_wide_view(spark: SparkSession, folder: str) -> DataFrame:
-    """The measures view: per creature, the largest base stat of each stat kind."""
+    """The measures view: per creature, the largest base stat of each stat kind.
+
+    Published as the session view ``measures_wide`` (no rows stored) and read
+    back by that name; its columns are fixed from the stat lookup when built.
+    """
     stats, kinds = _staged(spark, folder, "creature_stats", "stat_kinds")
-    return measures_wide(stats, kinds)
+    publish_view(spark, MEASURES_VIEW, measures_wide(stats, kinds))
+    return scan(spark, MEASURES_VIEW)
 
 
 def effort_pivot_prefixed(spark: SparkSession, folder: str) -> DataFrame:
