@@ -34,6 +34,23 @@ def species_cycles(species: DataFrame) -> DataFrame:
     return loops.select(F.col("id").alias("species_id"), "cycle_length")
 
 
+def line_sizes(lineages: DataFrame) -> DataFrame:
+    """Per line base (``root_id``), how many species end there and the deepest
+    one's number of steps, with the line's status; loops have no base and are
+    left out. A base reached by many species is counted with map-side partial
+    aggregation, so a very large line is never gathered in one task."""
+    return (
+        lineages.where(F.col("root_id").isNotNull())
+        .groupBy("root_id", "status")
+        .agg(F.count(F.lit(1)).alias("n_species"), F.max("depth").alias("max_depth"))
+    )
+
+
+def evolution_line_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and depth of every evolution line, by the species at its base."""
+    return line_sizes(species_lineage_roots(spark, folder))
+
+
 def species_lineage_roots(spark: SparkSession, folder: str) -> DataFrame:
     """Root, depth and status of every species' evolution line."""
     return species_lineages(read_sources(spark, folder, ("species",))["species"])

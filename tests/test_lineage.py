@@ -7,7 +7,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from martforge.plans.lineage_jobs import species_cycles, species_lineages
+from martforge.plans.lineage_jobs import line_sizes, species_cycles, species_lineages
 from tests.conftest import data_dir
 
 SCHEMA = "id bigint, evolves_from_species_id string"
@@ -110,3 +110,16 @@ def test_long_lines_and_loops(spark):
     assert got == brute_lineage(rows)
     cycles = {r["species_id"]: r["cycle_length"] for r in species_cycles(species).collect()}
     assert cycles == {10000 + i: 500 for i in range(500)}
+
+
+def test_line_sizes_on_odd_rows(spark):
+    species = spark.createDataFrame(ODD_ROWS, SCHEMA)
+    got = {(r["root_id"], r["status"]): (r["n_species"], r["max_depth"]) for r in line_sizes(species_lineages(species)).collect()}
+    expected = {}
+    for root, depth, status in brute_lineage(ODD_ROWS).values():
+        if root is None:
+            continue
+        n, deepest = expected.get((root, status), (0, -1))
+        expected[(root, status)] = (n + 1, max(deepest, depth))
+    assert got == expected
+    assert got[(1, "ok")] == (59, 58)
