@@ -41,11 +41,15 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(qualified(database, table))
 
 
-# Versions this process wrote and published, by (database, name); only these
-# are dropped once superseded.
-_PUBLISHED: dict[tuple[str, str], str] = {}
+# Versions this process wrote and published, by (database, name), oldest
+# first; only these are ever dropped.
+_PUBLISHED: dict[tuple[str, str], list[str]] = {}
 _PUBLISHED_LOCK = threading.Lock()
 
+# Versions kept per table: the current one and the one before it, so frames
+# read before a replacement stay readable and a rollback target remains.
+KEEP_VERSIONS = 2
+
 
 class NameTakenError(RuntimeError):
     """The name is held by a table this library did not publish."""
@@ -67,9 +71,9 @@ def replace_table(
     leaves the previous version published and untouched, readers never see a
     half-written or missing table, and the schema is replaced, never merged.
     Returns the number of rows written, counted by an observation during the
-    write rather than by a second scan. A version this process published earlier
-    is dropped once superseded; versions left by earlier runs are kept for the
-    team's own retention.
+    write rather than by a second scan. Of the versions this process published,
+    the current and the previous one are kept and older ones dropped; versions
+    left by earlier runs are kept for the team's own retention.
     """
     spark = df.sparkSession
     ensure_database(spark, database, location)
@@ -84,10 +88,12 @@ def replace_table(
     n_rows = int(observation.get.get("n_rows", 0))
     _publish(spark, database, table, version)
     with _PUBLISHED_LOCK:
-        previous = _PUBLISHED.get((database, table))
-        _PUBLISHED[(database, table)] = version
-    if previous and previous != version:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, previous)}")
+        versions = _PUBLISHED.setdefault((database, table), [])
+        versions.append(version)
+        expired = versions[:-KEEP_VERSIONS]
+        del versions[:-KEEP_VERSIONS]
+    for old in expired:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, old)}")
     return n_rows
 
 

@@ -90,14 +90,16 @@ def test_replace_table_replaces_schema_and_creates_database(spark):
     again = replace_table(narrow, "src_new_db", "t")
     stored = scan(spark, "t", "src_new_db")
     assert again == 1 and stored.columns == ["id", "name"] and [tuple(r) for r in stored.collect()] == [(2, "b")]
-    assert len([t for t in spark.catalog.listTables("src_new_db") if t.name.startswith("t__v")]) == 1
+    assert len([t for t in spark.catalog.listTables("src_new_db") if t.name.startswith("t__v")]) == 2
 
 
 def test_replace_after_read_sees_new_rows(spark):
     replace_table(spark.createDataFrame([(1,)], "id bigint"), "src_reread", "t")
-    assert scan(spark, "t", "src_reread").count() == 1
+    before = scan(spark, "t", "src_reread")
+    assert before.count() == 1
     replace_table(spark.createDataFrame([(1,), (2,)], "id bigint"), "src_reread", "t")
     assert scan(spark, "t", "src_reread").count() == 2
+    assert before.count() == 1
 
 
 def test_replace_refuses_a_foreign_table(spark):
