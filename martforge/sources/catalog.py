@@ -86,7 +86,11 @@ def replace_table(
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, version)}")
         raise
     n_rows = int(observation.get.get("n_rows", 0))
-    _publish(spark, database, table, version)
+    try:
+        _publish(spark, database, table, version)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, version)}")
+        raise
     with _PUBLISHED_LOCK:
         versions = _PUBLISHED.setdefault((database, table), [])
         versions.append(version)

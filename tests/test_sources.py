@@ -108,6 +108,7 @@ def test_replace_refuses_a_foreign_table(spark):
     with pytest.raises(NameTakenError):
         replace_table(spark.createDataFrame([(2,)], "id bigint"), "src_foreign", "kept")
     assert [tuple(r) for r in spark.table("src_foreign.kept").collect()] == [(1,)]
+    assert [t.name for t in spark.catalog.listTables("src_foreign")] == ["kept"]
 
 
 def test_view_is_published_without_rows(spark):
