@@ -163,3 +163,11 @@ def test_row_counts(spark):
     a = spark.createDataFrame([(1,), (1,), (None,)], "x bigint")
     b = spark.range(0).select(F.col("id").alias("x"))
     assert {r["table_name"]: r["n_rows"] for r in row_counts({"a": a, "b": b}).collect()} == {"a": 3, "b": 0}
+
+
+def test_declared_schema_skips_inference(spark, tmp_path):
+    _write(tmp_path, "codes.csv", "id,code\n1,007\n2,10\n")
+    declared = DeclaredFile("codes.csv", schema=read_csv(spark, str(tmp_path / "codes.csv"), types={"code": "string"}).schema)
+    report = ingest(spark, str(tmp_path), [declared], "src_schema").collect()
+    assert [tuple(r)[2:] for r in report] == [("loaded", 2)]
+    assert [r["code"] for r in scan(spark, "raw_codes", "src_schema").orderBy("id").collect()] == ["007", "10"]
