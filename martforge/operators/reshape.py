@@ -239,18 +239,18 @@ def ordered_list(
     is ever held by one task.
     """
     count = pieces or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.where(as_column(value).isNotNull()).repartitionByRange(
-        count, as_column(key).asc(), as_column(order_by).asc_nulls_last()
-    )
+    ranged = df.repartitionByRange(count, as_column(key).asc(), as_column(order_by).asc_nulls_last())
     parts = (
-        ranged.select(as_column(key).alias(key), as_column(value).alias(value), as_column(order_by).alias(order_by),
-                      F.spark_partition_id().alias("__piece"))
+        ranged.select(
+            as_column(key).alias(key),
+            as_column(value).alias(value),
+            as_column(order_by).alias(order_by),
+            F.spark_partition_id().alias("__piece"),
+        )
         .groupBy(key, "__piece")
         .agg(_listagg(value, [order_by, value], sep).alias("__part"))
     )
-    joined = parts.groupBy(key).agg(_listagg("__part", ["__piece"], sep).alias(alias))
-    keys = df.select(as_column(key).alias(key)).distinct()
-    return keys.join(joined, key, "left")
+    return parts.groupBy(key).agg(_listagg("__part", ["__piece"], sep).alias(alias))
 
 
 def distinct_keys(df: DataFrame, columns: str | Sequence[str]) -> DataFrame:

@@ -122,10 +122,11 @@ def test_pivot_slots_and_total(spark):
 
 
 def test_ordered_list(spark):
-    rows = [(1, "b", 2), (1, "a", 2), (1, None, 1), (1, "c", 0), (2, None, 1), (3, " é ", 1), (3, "", 2)]
+    rows = [(1, "b", 2), (1, "a", 2), (1, None, 1), (1, "c", 0), (2, None, 1), (3, " é ", 1), (3, "", 2),
+            (None, "n2", 2), (None, "n1", 1)]
     df = spark.createDataFrame(rows, "k bigint, v string, o bigint")
     got = {r["k"]: r["list"] for r in ordered_list(df, "k", "v", "o").collect()}
-    assert got == {1: "c, a, b", 2: None, 3: " é , "}
+    assert got == {1: "c, a, b", 2: None, 3: " é , ", None: "n1, n2"}
 
 
 def test_enrich_and_missing_from(spark):

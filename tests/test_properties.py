@@ -67,7 +67,7 @@ def test_slots_match_python(spark, links):
 
 
 @SETTINGS
-@given(rows=st.lists(st.tuples(keys, maybe(names), maybe(st.integers(0, 5))), max_size=30))
+@given(rows=st.lists(st.tuples(maybe(keys), maybe(names), maybe(st.integers(0, 5))), max_size=30))
 def test_ordered_list_matches_python(spark, rows):
     df = spark.createDataFrame(rows, "k bigint, v string, o bigint")
     got = {r["k"]: r["list"] for r in ordered_list(df, "k", "v", "o").collect()}
