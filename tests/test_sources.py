@@ -78,7 +78,7 @@ def test_malformed_line_fails_and_keeps_old_table(spark, tmp_path):
     with pytest.raises(Exception):
         replace_table(read_csv(spark, bad, schema=schema), "src_test", "numbers")
     assert sorted(tuple(r) for r in scan(spark, "numbers", "src_test").collect()) == [(1, 10), (2, 20)]
-    versions = [t.name for t in spark.catalog.listTables("src_test") if t.name.startswith("numbers__v")]
+    versions = [t.name for t in spark.catalog.listTables("src_test") if t.name.startswith("numbers__v") and not t.isTemporary]
     assert len(versions) == 1
 
 
@@ -108,7 +108,7 @@ def test_replace_refuses_a_foreign_table(spark):
     with pytest.raises(NameTakenError):
         replace_table(spark.createDataFrame([(2,)], "id bigint"), "src_foreign", "kept")
     assert [tuple(r) for r in spark.table("src_foreign.kept").collect()] == [(1,)]
-    assert [t.name for t in spark.catalog.listTables("src_foreign")] == ["kept"]
+    assert [t.name for t in spark.catalog.listTables("src_foreign") if not t.isTemporary] == ["kept"]
 
 
 def test_view_is_published_without_rows(spark):
