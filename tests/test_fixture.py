@@ -147,3 +147,15 @@ def test_refresh_reports(spark, gate):
     assert stored == 78
     again = refresh(spark, fixture_tables(spark), databases=databases, gate=False)
     assert again.relations == result.relations and again.checks == result.checks
+
+
+def test_refresh_reads_stored_raw_tables(spark):
+    from martforge.plans.catalogue import raw_relation
+    from martforge.sources.catalog import replace_table
+
+    databases = Databases("fx_raw_stored", "fx_stg_stored", "fx_mart_stored")
+    for name, df in fixture_tables(spark).items():
+        replace_table(df, databases.raw, raw_relation(name))
+    result = refresh(spark, databases=databases)
+    assert Counter(row[5] for row in result.checks) == {"pass": 63, "error": 14, "warn": 1}
+    assert spark.table(f"{databases.mart}.creature_profile").count() == 4
