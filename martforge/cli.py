@@ -65,6 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     raw = read_sources(spark, args.exports) if args.exports else None
     result = refresh(spark, raw, databases=databases, gate=args.gate)
     result.layers_frame(spark).show(truncate=False)
+    print("build seconds per layer:", result.build_seconds)
     result.checks_frame(spark).where("status != 'pass'").show(100, truncate=False)
     failed = any(status == FAILED for _, status, _ in result.layers)
     return 1 if args.gate and failed else 0
