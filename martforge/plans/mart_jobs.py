@@ -8,6 +8,8 @@ tables named like the exports; the tests compare the two.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,10 +132,16 @@ SELECT stat_tier, count(*) AS n_creatures FROM ({PROFILE_SQL}) GROUP BY stat_tie
 def build_marts(
     spark: SparkSession, folder: str, database: str = MART_DATABASE
 ) -> tuple[DataFrame, DataFrame]:
-    """Stage the exports, write both mart tables and return them read back."""
+    """Stage the exports, write both mart tables (as two concurrent Spark jobs)
+    and return them read back."""
     staged = stage_all(read_sources(spark, folder))
-    replace_table(creature_profile(staged), database, PROFILE_MART)
-    replace_table(creature_measures(staged), database, MEASURES_MART)
+    builders = {PROFILE_MART: creature_profile, MEASURES_MART: creature_measures}
+
+    def write(name: str) -> int:
+        return replace_table(builders[name](staged), database, name)
+
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        list(pool.map(write, builders))
     return scan(spark, PROFILE_MART, database), scan(spark, MEASURES_MART, database)
 
 
