@@ -233,13 +233,16 @@ def ordered_list(
 
     A key may hold a large share of the rows, so no group is ordered in one
     task: the rows are range-partitioned on ``(key, order_by)`` into ``pieces``
-    ordered ranges (the session's shuffle partitions by default), each range's
+    ordered ranges (by default the session's shuffle partitions, which adaptive
+    execution may merge when small), each range's
     part of a group is ordered and joined in its own task, and a group's few
     parts are then joined in range order. Only the finished value of a group
     is ever held by one task.
     """
-    count = pieces or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(count, as_column(key).asc(), as_column(order_by).asc_nulls_last())
+    order = [as_column(key).asc(), as_column(order_by).asc_nulls_last()]
+    # Without a fixed count, adaptive execution may merge neighbouring small
+    # ranges, which keeps their order.
+    ranged = df.repartitionByRange(pieces, *order) if pieces else df.repartitionByRange(*order)
     parts = (
         ranged.select(
             as_column(key).alias(key),
