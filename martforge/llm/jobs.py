@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from martforge.llm import interleave, isolation, mixing, pu_classifier, secret_scan, url_cascade
+from martforge.llm import interleave, isolation, mixing, packing, pivot_search, pu_classifier, secret_scan, url_cascade
 from martforge.session import checkpoint_root
 
 #: Hosts and paths that the address job allows or blocks.
@@ -64,3 +66,20 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which page addresses the host and path rules allow or block."""
     rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
     return url_cascade.judge(table(spark, folder, "pages"), rules)
+
+
+def rank_file() -> bytes:
+    """The token ranks in the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
+        return lines.read()
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document stands in training sequences of 2048 tokens."""
+    return packing.pack(table(spark, folder, "documents"), rank_file(), 2048)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = table(spark, folder, "embeddings")
+    return pivot_search.search(vectors, vectors.where("vec_id % 20 = 0"))
