@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from martforge.llm import interleave, isolation, mixing, packing, pivot_search, pu_classifier, secret_scan, url_cascade
+from martforge.llm import interleave, isolation, mixing, packing, pivot_search, pu_classifier, repeated_text, secret_scan, set_join, url_cascade
 from martforge.session import checkpoint_root
 
 #: Hosts and paths that the address job allows or blocks.
@@ -83,3 +83,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = table(spark, folder, "embeddings")
     return pivot_search.search(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles."""
+    return set_join.link(table(spark, folder, "documents"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur twice."""
+    out = repeated_text.remove_repeats(table(spark, folder, "documents"), 200)
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
