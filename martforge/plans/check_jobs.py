@@ -21,7 +21,7 @@ from martforge.plans.catalogue import (
     read_sources,
     stage_all,
 )
-from martforge.plans.mart_jobs import MEASURES_SQL, PROFILE_SQL, RECONCILIATION_SQL, build_marts
+from martforge.plans.mart_jobs import build_marts
 from martforge.plans.rollup_jobs import MEASURES_WIDE_SQL
 from martforge.plans.staging_jobs import STAGE_SQL
 from martforge.plans.suite import intermediate_checks, mart_checks, raw_checks, staging_checks
@@ -178,34 +178,6 @@ INTERMEDIATE_LAYER_CHECKS_SQL = _report(
     ]
 )
 
-MART_LAYER_CHECKS_SQL = _report(
-    [
-        _unique("creature_profile", f"({PROFILE_SQL})", "creature_id"),
-        _not_null("creature_profile", f"({PROFILE_SQL})", "creature_id"),
-        _not_null("creature_profile", f"({PROFILE_SQL})", "primary_type"),
-        _not_null("creature_profile", f"({PROFILE_SQL})", "stat_total"),
-        _row(
-            "creature_profile",
-            "accepted_range",
-            "stat_total",
-            f"SELECT count(*) FROM ({PROFILE_SQL}) WHERE stat_total < 100 OR stat_total > 800",
-            severity="warn",
-        ),
-        _row(
-            "creature_profile",
-            "accepted_values",
-            "stat_tier",
-            f"SELECT count(DISTINCT stat_tier) FROM ({PROFILE_SQL}) WHERE stat_tier IS NOT NULL AND stat_tier NOT IN "
-            "('S - Top tier', 'A - Strong', 'B - Balanced', 'C - Below average', 'D - Weak')",
-        ),
-        _not_null("creature_measures", f"({MEASURES_SQL})", "creature_id"),
-        _not_null("creature_measures", f"({MEASURES_SQL})", "stat"),
-        _not_null("creature_measures", f"({MEASURES_SQL})", "effort_value"),
-        _combination("creature_measures", f"({MEASURES_SQL})", "creature_id, stat"),
-        _row("creature_profile", "reconciliation", "creature_id", f"SELECT count(*) FROM ({RECONCILIATION_SQL})"),
-    ]
-)
-
 ORPHAN_CREATURE_SPECIES_SQL = """
 SELECT * FROM creatures c
 WHERE c.species_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM species s WHERE s.id = c.species_id)

@@ -27,75 +27,6 @@ from martforge.sources.catalog import replace_table, scan
 
 MART_DATABASE = "mart"
 
-PROFILE_SQL = """
-WITH stat_cells AS (
-    SELECT s.creature_id,
-           max(s.base_stat) FILTER (WHERE k.identifier = 'hp') AS hp,
-           max(s.base_stat) FILTER (WHERE k.identifier = 'attack') AS attack,
-           max(s.base_stat) FILTER (WHERE k.identifier = 'defense') AS defense,
-           max(s.base_stat) FILTER (WHERE k.identifier = 'special-attack') AS special_attack,
-           max(s.base_stat) FILTER (WHERE k.identifier = 'special-defense') AS special_defense,
-           max(s.base_stat) FILTER (WHERE k.identifier = 'speed') AS speed,
-           CAST(sum(s.base_stat) FILTER (WHERE k.identifier IN
-                ('hp', 'attack', 'defense', 'special-attack', 'special-defense', 'speed')) AS BIGINT) AS stat_total,
-           count(*) FILTER (WHERE k.identifier IN
-                ('hp', 'attack', 'defense', 'special-attack', 'special-defense', 'speed')) AS core_rows
-    FROM creature_stats s JOIN stat_kinds k ON k.id = s.stat_id
-    GROUP BY s.creature_id
-),
-type_names AS (
-    SELECT l.creature_id,
-           max(k.identifier) FILTER (WHERE l.slot = 1) AS primary_type,
-           max(k.identifier) FILTER (WHERE l.slot = 2) AS secondary_type
-    FROM creature_types l JOIN type_kinds k ON k.id = l.type_id
-    GROUP BY l.creature_id
-),
-ability_names AS (
-    SELECT l.creature_id,
-           max(a.identifier) FILTER (WHERE l.slot = 1) AS ability_1,
-           max(a.identifier) FILTER (WHERE l.slot = 2) AS ability_2,
-           max(a.identifier) FILTER (WHERE l.slot = 3) AS hidden_ability
-    FROM creature_abilities l JOIN abilities a ON a.id = l.ability_id
-    GROUP BY l.creature_id
-),
-suffixes AS (
-    SELECT creature_id, string_agg(form_identifier, ', ' ORDER BY id, form_identifier) AS forms_list
-    FROM forms
-    GROUP BY creature_id
-),
-totals AS (
-    SELECT creature_id, CASE WHEN core_rows > 0 THEN stat_total END AS stat_total FROM stat_cells
-)
-SELECT c.id AS creature_id,
-       c.identifier AS creature_name,
-       c.is_default <> 0 AS is_default_form,
-       f.forms_list,
-       sp.id AS national_dex,
-       sp.generation_id,
-       sp.is_legendary <> 0 AS is_legendary,
-       sp.is_mythical <> 0 AS is_mythical,
-       sp.is_baby <> 0 AS is_baby,
-       t.primary_type,
-       t.secondary_type,
-       a.ability_1,
-       a.ability_2,
-       a.hidden_ability,
-       w.hp, w.attack, w.defense, w.special_attack, w.special_defense, w.speed,
-       tot.stat_total,
-       CASE WHEN tot.stat_total >= 580 THEN 'S - Top tier'
-            WHEN tot.stat_total >= 500 THEN 'A - Strong'
-            WHEN tot.stat_total >= 420 THEN 'B - Balanced'
-            WHEN tot.stat_total >= 320 THEN 'C - Below average'
-            ELSE 'D - Weak' END AS stat_tier
-FROM creatures c
-JOIN species sp ON sp.id = c.species_id
-LEFT JOIN stat_cells w ON w.creature_id = c.id
-LEFT JOIN totals tot ON tot.creature_id = c.id
-LEFT JOIN type_names t ON t.creature_id = c.id
-LEFT JOIN ability_names a ON a.creature_id = c.id
-LEFT JOIN suffixes f ON f.creature_id = c.id
-"""
-
 MEASURES_SQL = """
 SELECT s.creature_id,
        c.identifier AS creature_name,
@@ -107,28 +38,6 @@ JOIN creatures c ON s.creature_id = c.id
 JOIN stat_kinds k ON s.stat_id = k.id
 """
 
-RECONCILIATION_SQL = f"""
-WITH profile AS ({PROFILE_SQL}),
-measured AS (SELECT DISTINCT creature_id FROM ({MEASURES_SQL}))
-SELECT p.creature_id, p.creature_name
-FROM profile p LEFT JOIN measured m ON p.creature_id = m.creature_id
-WHERE m.creature_id IS NULL
-"""
-
-NULL_PRIMARY_TYPES_SQL = f"""
-SELECT creature_id FROM ({PROFILE_SQL}) WHERE primary_type IS NULL
-"""
-
-STAT_TOTAL_OUT_OF_RANGE_SQL = f"""
-SELECT creature_id, stat_total FROM ({PROFILE_SQL})
-WHERE stat_total < {STAT_TOTAL_RANGE[0]} OR stat_total > {STAT_TOTAL_RANGE[1]}
-"""
-
-TIER_COUNTS_SQL = f"""
-SELECT stat_tier, count(*) AS n_creatures FROM ({PROFILE_SQL}) GROUP BY stat_tier
-"""
-
-
 def build_marts(
     spark: SparkSession, folder: str, database: str = MART_DATABASE
 ) -> tuple[DataFrame, DataFrame]:
@@ -161,8 +70,8 @@ def creature_measures_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Profiled creatures with no row at all in the measures mart."""
-    profile, measures = build_marts(spark, folder)
-    return reconcile(profile, measures, "creature_id", ["creature_id", "creature_name"])
+    staged = stage_all(read_sources(spark, folder))
+    return reconcile(creature_profile(staged), creature_measures(staged), "creature_id", ["creature_id", "creature_name"])
 
 
 def null_primary_types(spark: SparkSession, folder: str) -> DataFrame:

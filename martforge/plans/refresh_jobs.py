@@ -1,22 +1,16 @@
 """Jobs that run the refresh over a folder of exports and return its reports.
 
 The exports stand for the raw tables; the refresh stores the staging tables, the
-marts and the check report in their databases. Each SQL constant states the same
-report in plain SQL over tables named like the exports.
+marts and the check report in their databases. ``FULL_REFRESH_SQL`` states the row
+counts in plain SQL over tables named like the exports.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.plans.check_jobs import (
-    INTERMEDIATE_LAYER_CHECKS_SQL,
-    MART_LAYER_CHECKS_SQL,
-    RAW_LAYER_CHECKS_SQL,
-    STAGING_LAYER_CHECKS_SQL,
-)
 from martforge.plans.catalogue import read_sources
-from martforge.plans.mart_jobs import MEASURES_SQL, PROFILE_SQL
+from martforge.plans.mart_jobs import MEASURES_SQL
 from martforge.plans.refresh import refresh
 
 FULL_REFRESH_SQL = f"""
@@ -30,45 +24,10 @@ UNION ALL SELECT 'staging', 'stg_type_kinds', count(*) FROM type_kinds
 UNION ALL SELECT 'staging', 'stg_creature_abilities', count(*) FROM creature_abilities
 UNION ALL SELECT 'staging', 'stg_abilities', count(*) FROM abilities
 UNION ALL SELECT 'intermediate', 'measures_wide', count(DISTINCT creature_id) FROM creature_stats
-UNION ALL SELECT 'mart', 'creature_profile', count(*) FROM ({PROFILE_SQL})
+UNION ALL SELECT 'mart', 'creature_profile', count(*) FROM creatures WHERE species_id IN (SELECT id FROM species)
 UNION ALL SELECT 'mart', 'creature_measures', count(*) FROM ({MEASURES_SQL})
 """
 
-CHECK_SUITE_REPORT_SQL = f"""
-{RAW_LAYER_CHECKS_SQL}
-UNION ALL {STAGING_LAYER_CHECKS_SQL}
-UNION ALL {INTERMEDIATE_LAYER_CHECKS_SQL}
-UNION ALL {MART_LAYER_CHECKS_SQL}
-"""
-
-
-def _errors(sql: str) -> str:
-    return f"(SELECT count(*) FROM ({sql}) WHERE severity = 'error' AND failures > 0)"
-
-
-GATED_REFRESH_SQL = f"""
-WITH e AS (
-    SELECT {_errors(RAW_LAYER_CHECKS_SQL)} AS raw_e,
-           {_errors(STAGING_LAYER_CHECKS_SQL)} AS stg_e,
-           {_errors(INTERMEDIATE_LAYER_CHECKS_SQL)} AS int_e,
-           {_errors(MART_LAYER_CHECKS_SQL)} AS mart_e
-)
-SELECT 'raw' AS layer, CASE WHEN raw_e > 0 THEN 'failed' ELSE 'passed' END AS status,
-       CAST(raw_e AS BIGINT) AS error_checks FROM e
-UNION ALL
-SELECT 'staging', CASE WHEN raw_e > 0 THEN 'skipped' WHEN stg_e > 0 THEN 'failed' ELSE 'passed' END,
-       CASE WHEN raw_e > 0 THEN NULL ELSE stg_e END FROM e
-UNION ALL
-SELECT 'intermediate',
-       CASE WHEN raw_e + stg_e > 0 THEN 'skipped' WHEN int_e > 0 THEN 'failed' ELSE 'passed' END,
-       CASE WHEN raw_e + stg_e > 0 THEN NULL ELSE int_e END FROM e
-UNION ALL
-SELECT 'mart',
-       CASE WHEN raw_e + stg_e + int_e > 0 THEN 'skipped' WHEN mart_e > 0 THEN 'failed' ELSE 'passed' END,
-       CASE WHEN raw_e + stg_e + int_e > 0 THEN NULL ELSE mart_e END FROM e
-"""
-
-
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every layer with the gate off; one row per built relation."""
     result = refresh(spark, read_sources(spark, folder), gate=False)

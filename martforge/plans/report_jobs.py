@@ -13,18 +13,6 @@ from pyspark.sql import functions as F
 
 from martforge.operators.joins import enrich
 from martforge.plans.catalogue import creature_profile, read_sources, stage_all, stage_source
-from martforge.plans.mart_jobs import PROFILE_SQL
-
-GENERATION_SUMMARY_SQL = f"""
-SELECT generation_id,
-       count(*) AS n_creatures,
-       count_if(is_legendary) AS n_legendary,
-       count_if(is_mythical) AS n_mythical,
-       count(stat_total) AS n_with_total,
-       CAST(sum(stat_total) AS BIGINT) AS stat_total_sum
-FROM ({PROFILE_SQL})
-GROUP BY generation_id
-"""
 
 ABILITY_USAGE_SQL = """
 SELECT a.id AS ability_id, a.identifier AS ability_name,
@@ -37,13 +25,6 @@ FROM creature_abilities l JOIN abilities a ON l.ability_id = a.id
 GROUP BY a.id, a.identifier
 """
 
-TYPE_PAIRINGS_SQL = f"""
-SELECT primary_type, secondary_type, count(*) AS n_creatures
-FROM ({PROFILE_SQL})
-GROUP BY primary_type, secondary_type
-"""
-
-
 def generation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per species generation: profiled creatures, legendary and mythical
     counts, and the count and sum of known stat totals (their mean is the

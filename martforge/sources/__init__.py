@@ -2,6 +2,7 @@
 
 from martforge.sources.catalog import (
     ensure_database,
+    expire_versions,
     publish_view,
     replace_table,
     row_counts,
@@ -23,6 +24,7 @@ __all__ = [
     "MissingTableError",
     "UnknownFileError",
     "ensure_database",
+    "expire_versions",
     "infer_schema",
     "ingest",
     "load_status",

@@ -10,9 +10,10 @@ unique, so a replacement never collides with folders left by earlier runs.
 
 from __future__ import annotations
 
-import threading
+import re
 import uuid
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,18 +42,13 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(qualified(database, table))
 
 
-# Versions this process wrote and published, by (database, name), oldest
-# first; only these are ever dropped.
-_PUBLISHED: dict[tuple[str, str], list[str]] = {}
-_PUBLISHED_LOCK = threading.Lock()
-
-# Versions kept per table: the current one and the one before it, so frames
-# read before a replacement stay readable and a rollback target remains.
-KEEP_VERSIONS = 2
+# Marks the views that replace_table publishes, and names the version behind each.
+VERSION_PROPERTY = "martforge.version"
+_VERSION_NAME = re.compile(r"(.+)__v(\d{14})_[0-9a-f]{12}")
 
 
 class NameTakenError(RuntimeError):
-    """The name is held by a table this library did not publish."""
+    """The name is held by a view that :func:`replace_table` did not publish."""
 
 
 def replace_table(
@@ -65,48 +61,93 @@ def replace_table(
 ) -> int:
     """Fully replace the table published as ``database.table`` with ``df``.
 
-    The rows are written to a new managed table ``<table>__v<id>``; only when
-    that write has succeeded does the name switch to it, in one catalog
-    operation: the name is a view over the current version. A failed write
-    leaves the previous version published and untouched, readers never see a
-    half-written or missing table, and the schema is replaced, never merged.
-    Returns the number of rows written, counted by an observation during the
-    write rather than by a second scan. Of the versions this process published,
-    the current and the previous one are kept and older ones dropped; versions
-    left by earlier runs are kept for the team's own retention.
+    The rows are written to a new managed table ``<table>__v<time>_<id>``; only when
+    that write has succeeded does the name switch to it, in one catalog operation:
+    the name is a view over the current version. A failed write leaves the previous
+    version published and untouched, and the schema is replaced, never merged. A
+    stored table that holds the name becomes a version of its own first; a view that
+    someone else published is refused before anything is written. Returns the number
+    of rows written, counted by an observation during the write rather than by a
+    second scan. No version is dropped here, so frames read earlier stay readable;
+    :func:`expire_versions` drops old ones.
     """
     spark = df.sparkSession
     ensure_database(spark, database, location)
-    version = f"{table}__v{uuid.uuid4().hex[:16]}"
+    _holder(spark, database, table)
+    version = _version_name(table)
     observation = Observation(f"rows_{version}")
     counted = df.observe(observation, F.count(F.lit(1)).alias("n_rows"))
     try:
         counted.write.format(format).mode("errorifexists").saveAsTable(qualified(database, version))
-    except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, version)}")
-        raise
-    n_rows = int(observation.get.get("n_rows", 0))
-    try:
+        n_rows = int(observation.get.get("n_rows", 0))
         _publish(spark, database, table, version)
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, version)}")
         raise
-    with _PUBLISHED_LOCK:
-        versions = _PUBLISHED.setdefault((database, table), [])
-        versions.append(version)
-        expired = versions[:-KEEP_VERSIONS]
-        del versions[:-KEEP_VERSIONS]
-    for old in expired:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, old)}")
     return n_rows
 
 
+def _version_name(table: str) -> str:
+    return f"{table}__v{datetime.now(UTC):%Y%m%d%H%M%S}_{uuid.uuid4().hex[:12]}"
+
+
+def _current_version(spark: SparkSession, target: str) -> str | None:
+    """The version behind a published name; None for a view of someone else."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {target}").where(F.col("key") == VERSION_PROPERTY).first()
+    return found["value"] if found else None
+
+
+def _holder(spark: SparkSession, database: str, table: str) -> str | None:
+    """What holds the name: ``view`` (a published one), ``table`` or nothing; raises for a foreign view."""
+    target = qualified(database, table)
+    if not spark.catalog.tableExists(target):
+        return None
+    if spark.catalog.getTable(target).tableType != "VIEW":
+        return "table"
+    if _current_version(spark, target) is None:
+        raise NameTakenError(f"{database}.{table} is a view that replace_table did not publish")
+    return "view"
+
+
 def _publish(spark: SparkSession, database: str, table: str, version: str) -> None:
     """Point ``database.table`` at the finished version."""
-    target = qualified(database, table)
-    if spark.catalog.tableExists(target) and spark.catalog.getTable(target).tableType != "VIEW":
-        raise NameTakenError(f"{database}.{table} is a stored table, not one published by replace_table")
-    spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM {qualified(database, version)}")
+    target, query = qualified(database, table), f"SELECT * FROM {qualified(database, version)}"
+    holder = _holder(spark, database, table)
+    if holder == "view":
+        spark.sql(f"ALTER VIEW {target} AS {query}")
+        spark.sql(f"ALTER VIEW {target} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}')")
+        return
+    aside = qualified(database, _version_name(table)) if holder == "table" else None
+    if aside:
+        spark.sql(f"ALTER TABLE {target} RENAME TO {aside}")
+    try:
+        spark.sql(f"CREATE VIEW {target} TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}') AS {query}")
+    except Exception:
+        if aside:
+            spark.sql(f"ALTER TABLE {aside} RENAME TO {target}")
+        raise
+
+
+def expire_versions(spark: SparkSession, database: str, older_than: datetime) -> list[str]:
+    """Drop versions written before ``older_than`` that no published name points to.
+
+    Works from the catalog, so versions of earlier runs go, too. Choose a time before
+    which no reader that is still running began. Returns the names dropped.
+    """
+    dropped = []
+    names = {t.name for t in spark.catalog.listTables(quote(database)) if not t.isTemporary}
+    for name in sorted(names):
+        parts = _VERSION_NAME.fullmatch(name)
+        if not parts or parts[2] >= f"{older_than.astimezone(UTC):%Y%m%d%H%M%S}":
+            continue
+        published = qualified(database, parts[1])
+        if parts[1] in names:
+            plan = spark.sql(f"SHOW CREATE TABLE {published}").first()[0]
+            if name in plan:
+                continue
+        spark.sql(f"DROP TABLE {qualified(database, name)}")
+        dropped.append(name)
+    return dropped
 
 
 def publish_view(spark: SparkSession, name: str, query: DataFrame | str, database: str | None = None) -> None:

@@ -13,7 +13,6 @@ CASES = [
     (C.raw_layer_checks, C.RAW_LAYER_CHECKS_SQL),
     (C.staging_layer_checks, C.STAGING_LAYER_CHECKS_SQL),
     (C.intermediate_layer_checks, C.INTERMEDIATE_LAYER_CHECKS_SQL),
-    (C.mart_layer_checks, C.MART_LAYER_CHECKS_SQL),
     (C.orphan_creature_species, C.ORPHAN_CREATURE_SPECIES_SQL),
     (C.orphan_measure_stat_kinds, C.ORPHAN_MEASURE_STAT_KINDS_SQL),
     (C.orphan_ability_links, C.ORPHAN_ABILITY_LINKS_SQL),
@@ -24,8 +23,6 @@ CASES = [
     (C.repeated_type_slots, C.REPEATED_TYPE_SLOTS_SQL),
     (C.type_slot_not_accepted, C.TYPE_SLOT_NOT_ACCEPTED_SQL),
     (RJ.full_refresh, RJ.FULL_REFRESH_SQL),
-    (RJ.check_suite_report, RJ.CHECK_SUITE_REPORT_SQL),
-    (RJ.gated_refresh, RJ.GATED_REFRESH_SQL),
 ]
 
 

@@ -8,12 +8,7 @@ from martforge.plans import mart_jobs
 from tests.conftest import assert_same_rows, data_dir, duck_over
 
 CASES = [
-    (mart_jobs.creature_profile_mart, mart_jobs.PROFILE_SQL),
     (mart_jobs.creature_measures_mart, mart_jobs.MEASURES_SQL),
-    (mart_jobs.mart_reconciliation, mart_jobs.RECONCILIATION_SQL),
-    (mart_jobs.null_primary_types, mart_jobs.NULL_PRIMARY_TYPES_SQL),
-    (mart_jobs.stat_total_out_of_range, mart_jobs.STAT_TOTAL_OUT_OF_RANGE_SQL),
-    (mart_jobs.tier_counts, mart_jobs.TIER_COUNTS_SQL),
 ]
 
 

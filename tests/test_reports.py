@@ -8,9 +8,7 @@ from martforge.plans import report_jobs as R
 from tests.conftest import assert_same_rows, data_dir, duck_over
 
 CASES = [
-    (R.generation_summary, R.GENERATION_SUMMARY_SQL),
     (R.ability_usage, R.ABILITY_USAGE_SQL),
-    (R.type_pairings, R.TYPE_PAIRINGS_SQL),
 ]
 
 

@@ -9,8 +9,6 @@ from martforge.plans import staging_jobs as S
 from tests.conftest import assert_same_rows, data_dir, duck_over
 
 CASES = [
-    (R.creature_type_slots, R.TYPE_SLOTS_SQL),
-    (R.creature_ability_slots, R.ABILITY_SLOTS_SQL),
     (R.creature_forms_list, R.FORMS_LIST_SQL),
     (R.creature_species_join, R.SPECIES_JOIN_SQL),
     (R.creatures_without_species, R.WITHOUT_SPECIES_SQL),

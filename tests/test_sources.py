@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from martforge.sources import (
     row_counts,
     scan,
 )
-from martforge.sources.catalog import NameTakenError
+from martforge.sources.catalog import NameTakenError, expire_versions
 
 # Made-up rows: a quoted value with a doubled quote and a comma, surrounding
 # blanks and a tab, a blank cell, an all-blank column, a code with leading zeros
@@ -90,7 +91,7 @@ def test_replace_table_replaces_schema_and_creates_database(spark):
     again = replace_table(narrow, "src_new_db", "t")
     stored = scan(spark, "t", "src_new_db")
     assert again == 1 and stored.columns == ["id", "name"] and [tuple(r) for r in stored.collect()] == [(2, "b")]
-    assert len([t for t in spark.catalog.listTables("src_new_db") if t.name.startswith("t__v")]) == 2
+    assert len([t for t in spark.catalog.listTables("src_new_db") if t.name.startswith("t__v")]) == 3
 
 
 def test_replace_after_read_sees_new_rows(spark):
@@ -102,13 +103,33 @@ def test_replace_after_read_sees_new_rows(spark):
     assert before.count() == 1
 
 
-def test_replace_refuses_a_foreign_table(spark):
+def test_replace_takes_over_a_stored_table(spark):
     spark.sql("CREATE DATABASE IF NOT EXISTS src_foreign")
     spark.createDataFrame([(1,)], "id bigint").write.mode("overwrite").saveAsTable("src_foreign.kept")
+    replace_table(spark.createDataFrame([("a",)], "name string"), "src_foreign", "kept")
+    assert [tuple(r) for r in spark.table("src_foreign.kept").collect()] == [("a",)]
+
+
+def test_replace_refuses_a_foreign_view_before_writing(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS src_foreign_view")
+    spark.sql("CREATE OR REPLACE VIEW src_foreign_view.own AS SELECT 1 AS id")
     with pytest.raises(NameTakenError):
-        replace_table(spark.createDataFrame([(2,)], "id bigint"), "src_foreign", "kept")
-    assert [tuple(r) for r in spark.table("src_foreign.kept").collect()] == [(1,)]
-    assert [t.name for t in spark.catalog.listTables("src_foreign") if not t.isTemporary] == ["kept"]
+        replace_table(spark.createDataFrame([(2,)], "id bigint"), "src_foreign_view", "own")
+    assert [t.name for t in spark.catalog.listTables("src_foreign_view") if not t.isTemporary] == ["own"]
+
+
+def test_earlier_frames_stay_readable_until_versions_expire(spark):
+    def write(n: int) -> None:
+        replace_table(spark.range(n), "src_versions", "t")
+
+    write(1)
+    early = spark.table("src_versions.t")
+    for n in range(2, 7):
+        write(n)
+    assert early.count() == 1 and spark.table("src_versions.t").count() == 6
+    assert expire_versions(spark, "src_versions", datetime(2000, 1, 1, tzinfo=UTC)) == []
+    assert len(expire_versions(spark, "src_versions", datetime(2100, 1, 1, tzinfo=UTC))) == 5
+    assert spark.table("src_versions.t").count() == 6
 
 
 def test_view_is_published_without_rows(spark):
