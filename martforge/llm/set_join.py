@@ -43,7 +43,7 @@ SENT_IDS = 2_000_000
 #: Rounds that compare each set with the most similar one only, before all pairs left are compared.
 NEAREST_ROUNDS = 2
 #: Parts of a sketch, and sets of one signature that are compared with each other in one task.
-SKETCH_BITS = 7
+SKETCH_BITS = 6
 SKETCH = 1 << SKETCH_BITS
 BLOCK_SETS = 4000
 
@@ -202,10 +202,10 @@ def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(same >= share * there - 6 * np.sqrt(share * (1 - share) * there), same / np.maximum(there, 1), -1.0)
 
 
-def _near_pairs(rows: DataFrame, nearest: bool) -> DataFrame:
+def _near_pairs(rows: DataFrame, sketches: DataFrame, nearest: bool) -> DataFrame:
     """Pairs of sets with a common signature, different names and similar sketches.
 
-    ``rows`` have ``signature``, ``set``, ``name`` and ``sketch``. With ``nearest``,
+    ``rows`` have ``signature``, ``set`` and ``name``. With ``nearest``,
     each set is paired with the most similar one only. The sets of a frequent
     signature are split into blocks that meet in pairs, each in its own cell.
     """
@@ -215,7 +215,8 @@ def _near_pairs(rows: DataFrame, nearest: bool) -> DataFrame:
         rows.join(sizes, "signature")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "set", "name", "sketch")
+        .select(F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "set", "name")
+        .join(sketches, "set")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -361,14 +362,19 @@ def link(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     described = _described(docs).checkpoint()
     shared = _shared(_indexed(docs)).checkpoint()
-    contents = _contents(docs, described, shared.select("set").distinct()).checkpoint()
+    sketches = _contents(docs, described, shared.select("set").distinct()).select("set", "sketch").checkpoint()
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.checkpoint()
+        wanted = pairs.select("set").union(pairs.select("leader")).distinct()
+        contents = _contents(docs, described, wanted).select("set", "shingles").checkpoint()
+        return _compare(pairs, contents).where("linked").checkpoint()
 
-    rows = shared.join(contents.select("set", "sketch"), "set")
     names, links = None, []
     for _ in range(NEAREST_ROUNDS):
-        links.append(_compare(_near_pairs(_open(rows, names), nearest=True), contents).where("linked").checkpoint())
+        links.append(linked(_near_pairs(_open(shared, names), sketches, nearest=True)))
         names = components(reduce(DataFrame.unionByName, links))
-    links.append(_compare(_near_pairs(_open(rows, names), nearest=False).checkpoint(), contents).where("linked"))
+    links.append(linked(_near_pairs(_open(shared, names), sketches, nearest=False)))
     names = components(reduce(DataFrame.unionByName, links))
 
     classes = described.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("first"))
