@@ -43,7 +43,7 @@ SENT_IDS = 2_000_000
 #: Rounds that compare each set with the most similar one only, before all pairs left are compared.
 NEAREST_ROUNDS = 2
 #: Parts of a sketch, and sets of one signature that are compared with each other in one task.
-SKETCH_BITS = 6
+SKETCH_BITS = 7
 SKETCH = 1 << SKETCH_BITS
 BLOCK_SETS = 4000
 
@@ -195,11 +195,11 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The share of parts in which rows of sketches agree; -1 if it lies six deviations below the limit."""
+    """The share of parts in which rows of sketches agree; -1 if it lies five deviations below the limit."""
     there = ((a | b) > 0).sum(axis=1)
     same = ((a == b) & (a > 0)).sum(axis=1)
     share = MIN_PERCENT / 100
-    return np.where(same >= share * there - 6 * np.sqrt(share * (1 - share) * there), same / np.maximum(there, 1), -1.0)
+    return np.where(same >= share * there - 5 * np.sqrt(share * (1 - share) * there), same / np.maximum(there, 1), -1.0)
 
 
 def _near_pairs(rows: DataFrame, sketches: DataFrame, nearest: bool) -> DataFrame:
@@ -236,6 +236,7 @@ def _near_pairs(rows: DataFrame, sketches: DataFrame, nearest: bool) -> DataFram
     def pairs(cell: np.ndarray, sets: np.ndarray, names: np.ndarray, sketches: np.ndarray) -> Iterator[pa.RecordBatch]:
         left, step = np.arange(len(cell)), 0
         best, partner = np.full(len(cell), -1.0), np.zeros(len(cell), dtype=np.int64)
+        found: list[np.ndarray] = []
         while len(left):
             step += 1
             left = left[left + step < len(cell)]
@@ -249,17 +250,24 @@ def _near_pairs(rows: DataFrame, sketches: DataFrame, nearest: bool) -> DataFram
                     better = like > best[x]
                     best[x[better]], partner[x[better]] = like[better], sets[y[better]]
                 if len(a) and not nearest:
-                    yield _rows(sets[a], sets[a + step], like)
+                    found.append(np.stack([np.minimum(sets[a], sets[a + step]), np.maximum(sets[a], sets[a + step])]))
+            if sum(f.shape[1] for f in found) > 500_000:
+                found = [np.unique(np.concatenate(found, axis=1), axis=1)]
+                if found[0].shape[1] > 250_000:
+                    yield _rows(*found.pop(), None)
+        if found:
+            yield _rows(*np.unique(np.concatenate(found, axis=1), axis=1), None)
         if nearest and (best >= 0).any():
             yield _rows(partner[best >= 0], sets[best >= 0], best[best >= 0])
 
     found = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "leader long, set long, like double")
     if nearest:
         return found.groupBy("set").agg(F.max_by("leader", F.struct("like", "leader")).alias("leader")).select("leader", "set")
-    return found.select(F.least("leader", "set").alias("leader"), F.greatest("leader", "set").alias("set")).distinct()
+    return found.select("leader", "set").distinct()
 
 
-def _rows(leader: np.ndarray, own: np.ndarray, like: np.ndarray) -> pa.RecordBatch:
+def _rows(leader: np.ndarray, own: np.ndarray, like: np.ndarray | None) -> pa.RecordBatch:
+    like = pa.nulls(len(own), pa.float64()) if like is None else like
     return pa.RecordBatch.from_pydict({"leader": leader, "set": own, "like": like})
 
 
