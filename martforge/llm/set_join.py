@@ -36,8 +36,9 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: Smallest set sizes of the bands.
 BANDS = (1, 5, 9, 31, 65, 130, 260, 520, 1040, 2080, 4160, 8320, 16640, 33280, 66560, 10**12)
-#: Partners compared with one document in one task, about.
-PARTNERS = 2000
+#: Pairs compared exactly in one cell, about, and shingles of the sets held for it.
+CELL_PAIRS = 20_000
+HELD_SHINGLES = 2_000_000
 #: Up to so many ids are sent to all tasks to pick documents; more are joined.
 SENT_IDS = 2_000_000
 #: Rounds that compare each set with the most similar one only, before all pairs left are compared.
@@ -295,40 +296,65 @@ def _contents(docs: DataFrame, described: DataFrame, wanted: DataFrame) -> DataF
     return rows.mapInArrow(read, "set long, shingles binary, sketch binary")
 
 
+def _placed(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """A block for each set in ``pairs``; sets that are compared with the same ones mostly share it.
+
+    Sets are grouped by the smallest one at most two steps away. A group has so many
+    blocks that about ``CELL_PAIRS`` pairs fall to two blocks and one fits in memory.
+    """
+    both = pairs.select("leader", "set").union(pairs.select("set", "leader")).toDF("set", "other")
+    near = both.groupBy("set").agg(F.least("set", F.min("other")).alias("near"))
+    grouped = both.join(near.withColumnRenamed("set", "other"), "other").groupBy("set").agg(F.min("near").alias("group"), F.count("*").alias("pairs"))
+    sized = grouped.join(contents.select("set", (F.octet_length("shingles") / 8).alias("size")), "set").checkpoint()
+    blocks = F.ceil(F.greatest(F.sqrt(F.sum("pairs") / 2 / CELL_PAIRS), F.sum("size") / HELD_SHINGLES))
+    counts = sized.groupBy("group").agg(blocks.alias("blocks"))
+    return sized.join(counts, "group").select("set", F.xxhash64("group", F.pmod(F.xxhash64("set"), "blocks")).alias("block"))
+
+
 def _compare(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """Which pairs of ``leader`` and ``set`` reach the similarity.
+    """The pairs of ``leader`` and ``set`` that reach the similarity.
 
-    The partners of one leader are spread over several tasks if they are many; each
-    task reads the leader first and then one partner after the other.
+    Pairs meet in cells, one for each two blocks of sets, so that the shingles of a set
+    are sent once to a cell and not once for each pair. A task holds the leaders of a
+    cell and reads the other sets one after the other.
     """
-    parts = pairs.groupBy("leader").agg(F.ceil(F.count("*") / PARTNERS).alias("parts"))
-    partners = (
-        pairs.join(parts, "leader")
-        .select("leader", F.pmod(F.xxhash64("set"), F.col("parts")).alias("part"), "set", F.lit(1).alias("turn"))
-        .join(contents, "set")
+    placed = _placed(pairs, contents)
+    cells = (
+        pairs.join(placed.toDF("leader", "row"), "leader")
+        .join(placed.toDF("set", "column"), "set")
+        .select(F.xxhash64("row", "column").alias("cell"), "leader", "set")
+        .checkpoint()
     )
-    leaders = parts.select("leader", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("leader").alias("set"), F.lit(0).alias("turn")).join(contents, "set")
+    leaders = cells.select("cell", F.col("leader").alias("set")).distinct().withColumn("leaders", F.lit(None).cast("array<long>"))
+    partners = cells.groupBy("cell", "set").agg(F.collect_list("leader").alias("leaders"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader = np.zeros(0, dtype=np.uint64)
+        cell, held = None, {}
         for batch in batches:
-            linked = np.zeros(batch.num_rows, dtype=bool)
-            turns = batch["turn"].to_numpy()
-            for i, (turn, raw) in enumerate(zip(turns, batch["shingles"], strict=True)):
-                own = np.frombuffer(raw.as_py(), dtype=np.uint64)
-                if turn == 0:
-                    leader = own
-                else:
-                    common = len(leader) + len(own) - len(np.union1d(leader, own))
-                    linked[i] = 100 * common >= MIN_PERCENT * (len(leader) + len(own) - common)
-            yield pa.RecordBatch.from_pydict({"leader": batch["leader"], "set": batch["set"], "linked": linked}).filter(pa.array(turns == 1))
+            found: list[tuple[int, int]] = []
+            for now, name, others, raw in zip(*(batch[c] for c in ("cell", "set", "leaders", "shingles")), strict=True):
+                if now != cell:
+                    cell, held = now, {}
+                own, name = np.frombuffer(raw.as_py(), dtype=np.uint64), name.as_py()
+                if not others.is_valid:
+                    held[name] = own
+                    continue
+                ids = others.as_py()
+                sizes = np.array([len(held[i]) for i in ids])
+                there = np.concatenate([held[i] for i in ids])
+                same = own[np.minimum(np.searchsorted(own, there), len(own) - 1)] == there
+                common = np.add.reduceat(same, np.cumsum(sizes) - sizes, dtype=np.int64)
+                linked = 100 * common >= MIN_PERCENT * (sizes + len(own) - common)
+                found += [(ids[i], name) for i in np.flatnonzero(linked)]
+            yield pa.RecordBatch.from_pydict({"leader": pa.array([f[0] for f in found], pa.int64()), "set": pa.array([f[1] for f in found], pa.int64())})
 
     return (
-        partners.unionByName(leaders)
-        .repartition("leader", "part")
-        .sortWithinPartitions("leader", "part", "turn")
-        .select("leader", "set", "turn", "shingles")
-        .mapInArrow(check, "leader long, set long, linked boolean")
+        leaders.unionByName(partners)
+        .join(contents, "set")
+        .repartition("cell")
+        .sortWithinPartitions("cell", F.col("leaders").isNotNull())
+        .select("cell", "set", "leaders", "shingles")
+        .mapInArrow(check, "leader long, set long")
     )
 
 
@@ -376,7 +402,7 @@ def link(docs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
         wanted = pairs.select("set").union(pairs.select("leader")).distinct()
         contents = _contents(docs, described, wanted).select("set", "shingles").checkpoint()
-        return _compare(pairs, contents).where("linked").checkpoint()
+        return _compare(pairs, contents).checkpoint()
 
     names, links = None, []
     for _ in range(NEAREST_ROUNDS):
