@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--raw-database", default="raw")
     run.add_argument("--staging-database", default="stg")
     run.add_argument("--mart-database", default="mart")
+    run.add_argument("--checks-database", default="checks")
     return parser
 
 
@@ -61,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
             print(missing, file=sys.stderr)
             return 1
         return 0
-    databases = Databases(args.raw_database, args.staging_database, args.mart_database)
+    databases = Databases(args.raw_database, args.staging_database, args.mart_database, args.checks_database)
     raw = read_sources(spark, args.exports) if args.exports else None
     result = refresh(spark, raw, databases=databases, gate=args.gate)
     result.layers_frame(spark).show(truncate=False)

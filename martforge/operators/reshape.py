@@ -117,16 +117,18 @@ def pivot_by_lookup(
     agg: str = "max",
     prefix: str = "",
     extra: Sequence[Column] = (),
+    max_values: int | None = None,
 ) -> DataFrame:
     """Long-to-wide pivot whose columns come from a lookup table.
 
     One output row per distinct key in ``df``, whatever its pivot ids. One column
     per distinct lookup ``(id, name)`` in id order: an id no fact uses gives an
     all-NULL column (all-0 for ``count``); a fact id missing from the lookup adds
-    no column. ``extra`` aggregates are computed in the same pass.
+    no column. ``extra`` aggregates are computed in the same pass. A lookup of more
+    than ``max_values`` entries raises; the default is ``spark.sql.pivotMaxValues``.
     """
     key_list = [keys] if isinstance(keys, str) else list(keys)
-    domain = collect_domain(lookup, lookup_id, lookup_name, prefix)
+    domain = collect_domain(lookup, lookup_id, lookup_name, prefix, max_values)
     aggregates = pivot_columns(pivot_id, value, domain, agg) + list(extra)
     grouped = df.groupBy(*[as_column(k) for k in key_list])
     if not aggregates:

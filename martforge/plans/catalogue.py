@@ -27,6 +27,7 @@ from martforge.operators.reshape import (
     pivot_slots,
     total,
 )
+from martforge.sources.catalog import quote
 from martforge.sources.ingest import DeclaredFile
 
 # The nine exports that make up the raw layer, in load order.
@@ -220,6 +221,15 @@ def measures_wide(
     )
 
 
+def measures_wide_query(stat_kinds: DataFrame, stored_stats: str) -> str:
+    """:func:`measures_wide` as SQL over a stored staging table, for a view that outlives the session."""
+    cells = [
+        f"max(CASE WHEN stat_id = {entry.id} THEN base_stat END) AS {quote(entry.column_name)}"
+        for entry in collect_domain(stat_kinds, "stat_id", "stat_name")
+    ]
+    return f"SELECT {', '.join(['creature_id', *cells])} FROM {stored_stats} GROUP BY creature_id"
+
+
 def stat_totals(stats: DataFrame, stat_kinds: DataFrame) -> DataFrame:
     """Per creature, the sum of base stats over the six core stats, by name."""
     return total(
@@ -255,9 +265,10 @@ def stat_rollup(stats: DataFrame, stat_kinds: DataFrame) -> DataFrame:
     """The six core stat columns of :func:`measures_wide` and the core total.
 
     Both come from one aggregation over the measurements, so the largest table
-    is scanned and shuffled once for the profile.
+    is scanned and shuffled once for the profile. Only the six core names are looked
+    up, whatever else the lookup holds.
     """
-    domain = [e for e in collect_domain(stat_kinds, "stat_id", "stat_name") if e.name in CORE_STATS]
+    domain = collect_domain(stat_kinds.where(F.col("stat_name").isin(list(CORE_STATS))), "stat_id", "stat_name")
     core_ids = sorted({e.id for e in domain})
     wanted = [name.replace("-", "_") for name in CORE_STATS]
     found = {e.column_name for e in domain}
@@ -317,7 +328,8 @@ def creature_profile(staged: Mapping[str, DataFrame]) -> DataFrame:
         stat_rollup(staged["stg_creature_stats"], staged["stg_stat_kinds"]),
         type_slots(staged["stg_creature_types"], staged["stg_type_kinds"], broadcast=small["types"]),
         ability_slots(staged["stg_creature_abilities"], staged["stg_abilities"], broadcast=small["abilities"]),
-        forms_list(staged["stg_forms"]),
+        # Forms without a suffix add nothing to a list; without them a creature's list stays NULL.
+        forms_list(staged["stg_forms"].where("form_identifier IS NOT NULL")),
     ]
     profile = with_tier(attach(base, "creature_id", rollups))
     return profile.select(*PROFILE_COLUMNS)

@@ -87,6 +87,18 @@ def replace_table(
     return n_rows
 
 
+def append_table(df: DataFrame, database: str, table: str) -> None:
+    """Add rows to the table published as ``database.table``, or publish them if it is missing."""
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    target, holder = qualified(database, table), _holder(spark, database, table)
+    if holder is None:
+        replace_table(df, database, table)
+        return
+    stored = qualified(database, _current_version(spark, target)) if holder == "view" else target
+    df.write.mode("append").saveAsTable(stored)
+
+
 def _version_name(table: str) -> str:
     return f"{table}__v{datetime.now(UTC):%Y%m%d%H%M%S}_{uuid.uuid4().hex[:12]}"
 
@@ -161,6 +173,10 @@ def publish_view(spark: SparkSession, name: str, query: DataFrame | str, databas
         target = qualified(database, name) if database else quote(name)
         if database:
             ensure_database(spark, database)
+            if spark.catalog.tableExists(target):
+                # One catalog change, so the name never disappears.
+                spark.sql(f"ALTER VIEW {target} AS {query}")
+                return
         spark.sql(f"CREATE OR REPLACE VIEW {target} AS {query}")
     else:
         query.createOrReplaceTempView(name)

@@ -122,7 +122,7 @@ def test_measures_view_and_mart(spark):
 @pytest.mark.parametrize("gate", [False, True])
 def test_refresh_reports(spark, gate):
     suffix = "gated" if gate else "open"
-    databases = Databases(f"fx_raw_{suffix}", f"fx_stg_{suffix}", f"fx_mart_{suffix}")
+    databases = Databases(f"fx_raw_{suffix}", f"fx_stg_{suffix}", f"fx_mart_{suffix}", f"fx_checks_{suffix}")
     result = refresh(spark, fixture_tables(spark), databases=databases, gate=gate)
     layers = {layer: (status, errors) for layer, status, errors in result.layers}
     if gate:
@@ -133,6 +133,7 @@ def test_refresh_reports(spark, gate):
             "mart": ("skipped", None),
         }
         assert not spark.catalog.databaseExists(databases.staging)
+        assert not spark.catalog.databaseExists(databases.mart)
         return
     statuses = Counter(row[5] for row in result.checks)
     assert statuses == {"pass": 63, "error": 14, "warn": 1}
@@ -143,17 +144,18 @@ def test_refresh_reports(spark, gate):
     assert failing[("stg_creature_types", "accepted_values", "type_slot")] == 1
     counts = {relation: n for _, relation, n in result.relations}
     assert counts["creature_profile"] == 4 and counts["creature_measures"] == 16 and counts["measures_wide"] == 4
-    stored = spark.table(f"{databases.mart}.check_report").count()
-    assert stored == 78
+    assert spark.newSession().table(f"{databases.staging}.measures_wide").count() == 4
     again = refresh(spark, fixture_tables(spark), databases=databases, gate=False)
     assert again.relations == result.relations and again.checks == result.checks
+    stored = spark.table(f"{databases.checks}.check_report").groupBy("run_id").count().collect()
+    assert {r["run_id"]: r["count"] for r in stored} == {result.run_id: 78, again.run_id: 78}
 
 
 def test_refresh_reads_stored_raw_tables(spark):
     from martforge.plans.catalogue import raw_relation
     from martforge.sources.catalog import replace_table
 
-    databases = Databases("fx_raw_stored", "fx_stg_stored", "fx_mart_stored")
+    databases = Databases("fx_raw_stored", "fx_stg_stored", "fx_mart_stored", "fx_checks_stored")
     for name, df in fixture_tables(spark).items():
         replace_table(df, databases.raw, raw_relation(name))
     result = refresh(spark, databases=databases)
