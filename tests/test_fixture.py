@@ -161,3 +161,15 @@ def test_refresh_reads_stored_raw_tables(spark):
     result = refresh(spark, databases=databases)
     assert Counter(row[5] for row in result.checks) == {"pass": 63, "error": 14, "warn": 1}
     assert spark.table(f"{databases.mart}.creature_profile").count() == 4
+
+
+def test_profile_needs_only_its_six_stats(spark):
+    """A long lookup, with names that clash outside the core stats, leaves the profile as it is."""
+    from martforge.plans.catalogue import creature_profile, stage_all
+
+    staged = stage_all(fixture_tables(spark))
+    kinds = staged["stg_stat_kinds"]
+    extra = spark.range(1000, 13000).selectExpr("id AS stat_id", "concat('other-', id % 7) AS stat_name")
+    expected = creature_profile(staged).collect()
+    found = creature_profile(staged | {"stg_stat_kinds": kinds.unionByName(extra)}).collect()
+    assert len(found) == len(expected) and set(found) == set(expected)
