@@ -50,13 +50,13 @@ def footrule(files: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 
 def search(
-    vectors: DataFrame, queries: DataFrame, nearest: int = 20, share: float = 0.06, key: str = "vec_id", vector: str = "embedding"
+    vectors: DataFrame, queries: DataFrame, nearest: int = 20, share: float = 0.3, key: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
     """The ``nearest`` vectors found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     ``queries`` are rows of ``vectors``; a query is no candidate for itself. The
-    ``share`` of each block with the smallest footrule distances, all ties included,
-    is compared exactly. Equal scores are ordered by id. Vectors that are null, zero,
+    ``share`` of each block with the smallest footrule distances (30 rows for each
+    one wanted at least), all ties included, is compared exactly. Equal scores are ordered by id. Vectors that are null, zero,
     not finite, or not of the most frequent length take no part. Other columns are
     ignored.
     """
@@ -91,7 +91,7 @@ def search(
         files = places(level(rows, longest), pivots)
         asking = np.array(chunk["v"].to_list())
         seen = places(np.column_stack([asking, np.zeros(len(asking))]), pivots)
-        count = min(len(ids), max(10 * nearest, int(share * len(ids)))) - 1
+        count = min(len(ids), max(30 * nearest, int(share * len(ids)))) - 1
         found = []
         for i, query in enumerate(chunk["id"].to_numpy()):
             distance = footrule(files, seen[:, i])

@@ -39,6 +39,15 @@ def test_recall_and_scores(spark, lengths, monkeypatch):
     assert hits / 2000 >= 0.9
 
 
+def test_recall_in_one_block(spark):
+    rows = np.random.default_rng(8).normal(size=(3400, 64)).astype(np.float32)
+    frame = table(spark, rows.tolist())
+    out = pivot_search.search(frame, frame.where("vec_id % 40 = 0"), 20).collect()
+    exact = {i: v.astype(np.float64) for i, v in enumerate(rows)}
+    near = {(query, i) for query in range(0, 3400, 40) for i, _ in plain_search(exact, query, 20)}
+    assert len(near & {(r.query_id, r.vec_id) for r in out}) >= 0.9 * len(near)
+
+
 def test_copies_and_unusable_vectors(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 2.0, 3.0]]
     vectors = [[1.0, 0.5]] * 300 + odd + [[0.5, 1.0], [-1.0, 0.0]]
