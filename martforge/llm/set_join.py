@@ -20,6 +20,7 @@ Then all pairs of sets that share a signature but no component are compared.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import combinations
@@ -34,8 +35,8 @@ from martforge.session import checkpoint_root
 SHINGLE_WORDS = 5
 #: Similarity from which documents are linked, in percent.
 MIN_PERCENT = 80
-#: Smallest set sizes of the bands.
-BANDS = (1, 5, 9, 31, 65, 130, 260, 520, 1040, 2080, 4160, 8320, 16640, 33280, 66560, 10**12)
+#: Smallest set sizes of the first bands; each band after them begins at twice the size of the one before.
+BANDS = (1, 5, 9, 31, 65)
 #: Pairs compared exactly in one cell, about, and shingles of the sets held for it.
 CELL_PAIRS = 20_000
 HELD_SHINGLES = 2_000_000
@@ -75,6 +76,12 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(shingles)))[0].astype(np.int64))
 
 
+def _band(size: int) -> int:
+    """The band of sets with ``size`` shingles."""
+    times = size // BANDS[-1]
+    return len(BANDS) - 2 + times.bit_length() if times else bisect_right(BANDS, size) - 1
+
+
 @lru_cache(maxsize=100_000)
 def _cut(band: int, size: int) -> tuple[int, int]:
     """Segments of a band beyond 64 shingles, and how many of them a set of ``size`` is indexed by.
@@ -86,7 +93,7 @@ def _cut(band: int, size: int) -> tuple[int, int]:
     def needed(n: int) -> int:
         return math.ceil((2 * n / 9 + 1 + 8) / (1 - 1.5 * math.exp(-2.0)))
 
-    last = BANDS[band + 1] - 1 if band + 2 < len(BANDS) else 2 * size
+    last = BANDS[-1] * 2 ** (band - len(BANDS) + 2) - 1
     return needed(last), needed(min(last, size * 5 // 4))
 
 
@@ -94,9 +101,7 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
     """Signatures of a sorted set; sets that reach the similarity share one (or are equal)."""
     n = len(shingles)
     found = []
-    first = int(np.searchsorted(BANDS, n, side="right")) - 1
-    last = int(np.searchsorted(BANDS, n * 100 // MIN_PERCENT, side="right")) - 1
-    for band in range(max(1, first), last + 1):
+    for band in range(max(1, _band(n)), _band(n * 100 // MIN_PERCENT) + 1):
         salt = mix(np.array([band], dtype=np.uint64))
         spread = mix(shingles ^ salt)
         if band == 1:

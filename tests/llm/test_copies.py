@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from martforge.llm import repeated_text, set_join
 from tests.llm.samples import ODD_TEXTS, VOCABULARY, WORD, documents, prose
 
@@ -56,6 +59,15 @@ def test_no_links(spark):
     assert {r.component_id for r in set_join.link(documents(spark, ["a b", None, "", "c"])).collect()} == {0, 1, 2, 3}
 
 
+@pytest.mark.parametrize("size", [70_000, 100_000, 140_000, 300_000])
+def test_long_documents_of_unequal_size_share_a_signature(size):
+    pick = np.random.default_rng(size)
+    for percent in (80, 82, 85, 90, 97) * 4:
+        larger = np.unique(pick.integers(0, 2**64, size, dtype=np.uint64))
+        smaller = np.sort(pick.permutation(larger)[: -(-size * percent // 100)])
+        assert len(np.intersect1d(set_join.signatures(larger), set_join.signatures(smaller)))
+
+
 def plain_removal(texts: list[str | None], length: int) -> list[tuple]:
     raw = [(t or "").encode() for t in texts]
     seen = Counter(t[i : i + length] for t in raw for i in range(len(t) - length + 1))
