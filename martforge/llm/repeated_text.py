@@ -7,14 +7,13 @@ sorted by the beginnings of their suffixes, merge-scanned against the existing l
 for beginnings that both hold, and merged with levels of equal size, so that each
 entry is rewritten a logarithmic number of times.
 
-Only around suffixes with a repeated beginning the text itself is compared, byte for
-byte as far as a passage may reach.
+Only around suffixes with a repeated beginning the text itself is compared, as far as a
+passage may reach: passages are counted by a 64-bit hash.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +22,12 @@ from pyspark.sql import DataFrame, functions as F
 
 from martforge.llm.textblocks import blocks, prefix_hashes, span_hashes
 from martforge.llm.url_cascade import Bloom, ListTooLong, fill
-from martforge.session import checkpoint_root
+from martforge.session import checkpoint_root, scratch_path
 
 #: Bytes at the beginning of a suffix by which the arrays are sorted.
 KEY_BYTES = 64
+#: Passages that begin so near to each other are first looked up by what they have in common.
+STEP = 16
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -129,53 +130,88 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     })
 
 
-def covered(group: list[tuple[int, int, bytes, int]], length: int) -> Iterator[tuple[int, int, int]]:
-    """How far repeated passages reach around one key.
+def _passages(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
+    """The passages in each row of surroundings whose smallest key is the row's own.
 
-    ``group`` holds the different surroundings of the key: id, lead, bytes and how
-    often they occur. All passages hold the key, so their union is one stretch, given
-    as bytes before the key's start and after it.
+    All copies of a passage have the same smallest key, so they are found under it.
+    Returns the row of each passage, the bytes that stand before the key in it, its hash,
+    and the hash of what it has in common with the others of its ``STEP``.
     """
-    single = [g for g in group if g[3] == 1]
-    passages: Counter = Counter()
-    if single and len(group) > 1:
-        for _, lead, text, n in group:
-            for a in range(max(0, lead + length - len(text)) if len(text) < lead + length else 0, lead + 1):
-                if lead - a + length <= len(text):
-                    passages[a, text[lead - a : lead - a + length]] += n
-    for own, lead, text, n in group:
-        if n > 1:
-            low = max(0, length - (len(text) - lead))
-            if low <= lead:
-                yield own, lead, length - low
-        elif len(group) > 1:
-            fits = [a for a in range(lead + 1) if lead - a + length <= len(text) and passages[a, text[lead - a : lead - a + length]] > 1]
-            if fits:
-                yield own, fits[-1], length - fits[0]
+    texts = rows["around"].to_pylist()
+    sizes, lead = np.array([len(t) for t in texts]), rows["lead"].to_numpy()
+    prefix = prefix_hashes(np.frombuffer(b"".join(texts), dtype=np.uint8))
+    at = np.arange(len(prefix) - KEY_BYTES)
+    least = _slide(span_hashes(prefix, at, at + KEY_BYTES), length - KEY_BYTES + 1, np.minimum)
+    counts = sizes - length + 1
+    row = np.repeat(np.arange(len(texts)), counts)
+    begin = np.cumsum(sizes) - sizes
+    start = np.arange(len(row)) + (begin - (np.cumsum(counts) - counts))[row]
+    own = least[start] == rows["key"].to_numpy().view(np.uint64)[row]
+    row, start = row[own], start[own]
+    key = (begin + lead)[row]
+    before = key - start
+    low = before // STEP * STEP
+    high = np.minimum(low + STEP - 1, length - KEY_BYTES)
+    # A passage that holds the key twice is found once for each, so its place is part of the hash.
+    passage = span_hashes(prefix, start, start + length) ^ before.astype(np.uint64)
+    return row, before, passage, span_hashes(prefix, key - low, key + length - high) ^ low.astype(np.uint64)
+
+
+def _common(different: DataFrame, length: int) -> Bloom | None:
+    """A filter of what passages of a step have in common, if it occurs in different surroundings."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 1000):
+                rows = batch.slice(first, 1000)
+                row, _, _, common = _passages(rows, length)
+                new = np.ones(len(row), dtype=bool)
+                new[1:] = (row[1:] != row[:-1]) | (common[1:] != common[:-1])
+                yield pa.RecordBatch.from_pydict({"key": common[new].view(np.int64), "n": rows["n"].take(pa.array(row[new]))})
+
+    found = different.select("key", "lead", "around", "n").mapInArrow(read, "key long, n long").groupBy("key")
+    shared = found.agg(F.count("*").alias("all"), F.min("n").alias("least")).where("all > 1 AND least = 1").select("key").checkpoint()
+    try:
+        return fill(shared, shared.count(), 8)
+    except ListTooLong:
+        return None
 
 
 def _stretches(around: DataFrame, length: int) -> DataFrame:
-    """The reach of repeated passages for all surroundings, one key after the other."""
+    """How far repeated passages reach around the key, as bytes before its start and after it.
+
+    All passages hold the key, so their union is one stretch. Surroundings that occur
+    twice are repeated as a whole. Passages of the others are counted by hash, so that
+    the surroundings of a frequent key need not meet in one task.
+    """
+    path = scratch_path(around.sparkSession, "surroundings")
+    texts = around.groupBy("key", "around_id").agg(F.first("lead").alias("lead"), F.first("around").alias("around"), F.sum(F.size("places")).alias("n"))
+    texts.where(F.octet_length("around") >= length).write.parquet(path, compression="zstd")
+    different = around.sparkSession.read.schema(texts.schema).parquet(path)
+    common = _common(different, length)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, now, out = [], None, []
         for batch in batches:
-            for key, own, lead, text, n in zip(*(batch[c].to_pylist() for c in ("key", "around_id", "lead", "around", "n")), strict=True):
-                if key != now:
-                    out += covered(group, length)
-                    group, now = [], key
-                group.append((own, lead, text, n))
-            yield _reach(out)
-            out = []
-        yield _reach(list(covered(group, length)))
-
-    different = around.groupBy("key", "around_id").agg(F.first("lead").alias("lead"), F.first("around").alias("around"), F.sum(F.size("places")).alias("n"))
-    return different.repartition("key").sortWithinPartitions("key").mapInArrow(read, "around_id long, before int, after int")
-
-
-def _reach(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    own, before, after = zip(*rows, strict=True) if rows else ((),) * 3
-    return pa.RecordBatch.from_pydict({"around_id": pa.array(own, pa.int64()), "before": pa.array(before, pa.int32()), "after": pa.array(after, pa.int32())})
+            for first in range(0, batch.num_rows, 1000):
+                rows = batch.slice(first, 1000)
+                row, before, passage, shared = _passages(rows, length)
+                if common is not None:
+                    kept = common.passes(shared.view(np.int64))
+                    row, before, passage = row[kept], before[kept], passage[kept]
+                at = pa.array(row)
+                yield pa.RecordBatch.from_pydict({
+                    "passage": passage.view(np.int64), "n": rows["n"].take(at),
+                    "around_id": rows["around_id"].take(at), "before": before.astype(np.int32),
+                })
+
+    found = different.select("key", "around_id", "lead", "around", "n").mapInArrow(read, "passage long, n long, around_id long, before int")
+    path = scratch_path(around.sparkSession, "passages")
+    found.write.parquet(path, compression="zstd")
+    passages = around.sparkSession.read.schema(found.schema).parquet(path)
+    repeated = passages.groupBy("passage").agg(F.sum("n").alias("all")).where("all > 1").select("passage")
+    parts = passages.where("n = 1").join(repeated, "passage").groupBy("around_id")
+    whole = different.where("n > 1").select("around_id", F.col("lead").alias("before"), (F.octet_length("around") - F.col("lead")).alias("after"))
+    return whole.union(parts.agg(F.max("before").alias("before"), (length - F.min("before")).alias("after")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 4) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -98,6 +99,16 @@ def test_removal_matches_plain_search(spark):
             assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == expected[r.doc_id], texts[r.doc_id]
 
 
+def test_surroundings_of_a_key_do_not_meet_in_one_task(spark):
+    shared = prose(7, 60)
+    docs = documents(spark, [prose(i, 30) + shared + prose(50 + i, 30) for i in range(20)])
+    around = repeated_text._surroundings(docs.withColumnRenamed("doc_id", "owner"), None, 200).checkpoint()
+    reach = repeated_text._stretches(around, 200)
+    dealt = re.findall(r"hashpartitioning\(([^)]*), \d+\)", reach._jdf.queryExecution().executedPlan().toString())
+    assert dealt and not [by for by in dealt if re.fullmatch(r"key#\d+L?", by)]
+    assert reach.count()
+
+
 def test_repeated_rows_are_copies(spark):
     docs = documents(spark, [prose(1, 60)])
     assert [r.kept for r in repeated_text.remove_repeats(docs.union(docs)).collect()] == [b"", b""]
