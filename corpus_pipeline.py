@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.llm import isolation, mixing, packing, secret_scan, set_join
-from martforge.llm.jobs import rank_file, table
+from martforge.llm.jobs import added_tokens, rank_file, table
 from martforge.session import scratch_path
 
 
@@ -36,7 +36,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of 2048 tokens."""
-    return packing.pack(docs, rank_file(), 2048)
+    return packing.pack(docs, rank_file(), 2048, added=added_tokens())
 
 
 STAGES = [

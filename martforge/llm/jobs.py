@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -74,9 +75,15 @@ def rank_file() -> bytes:
         return lines.read()
 
 
+def added_tokens() -> tuple[tuple[str, int], ...]:
+    """Strings with an id beside the ranks, such as the mark between texts, from the same folder."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of 2048 tokens."""
-    return packing.pack(table(spark, folder, "documents"), rank_file(), 2048)
+    return packing.pack(table(spark, folder, "documents"), rank_file(), 2048, added=added_tokens())
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

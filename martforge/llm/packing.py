@@ -30,25 +30,28 @@ PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
 @lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The encoding of a rank file: one token in base 64 and its id on each line."""
+def encoding(ranks: bytes, added: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
+    """The encoding of a rank file: one token in base 64 and its id on each line.
+
+    ``added`` are strings that have an id of their own wherever they stand in a text.
+    """
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens=dict(added))
 
 
-def cut(docs: DataFrame, ranks: bytes, size: int, end: int = 0) -> DataFrame:
+def cut(docs: DataFrame, ranks: bytes, size: int, end: int = 0, added: tuple[tuple[str, int], ...] = ()) -> DataFrame:
     """The pieces of every document: its ids and the ``end`` id, cut so that only the first piece may be shorter.
 
     A null text counts as empty, so its only piece is the ``end`` id.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, added))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoding(shared.value).encode_ordinary
+        ids_of = encoding(*shared.value).encode
         for batch in batches:
             row, piece, start, length, crc = (array("q") for _ in range(5))
             for i, text in enumerate(batch["text"]):
-                ids = array("I", ids_of(text.as_py() or ""))
+                ids = array("I", ids_of(text.as_py() or "", allowed_special="all"))
                 ids.append(end)
                 stops = range(len(ids) % size or size, len(ids) + 1, size) if len(ids) > size else (len(ids),)
                 first = 0
@@ -163,15 +166,15 @@ def best_fit(left: np.ndarray, size: int) -> list[tuple[tuple[tuple[int, int], .
     return [group for groups in open_.values() for group in groups]
 
 
-def pack(docs: DataFrame, ranks: bytes, size: int = 2048, end: int = 0) -> DataFrame:
+def pack(docs: DataFrame, ranks: bytes, size: int = 2048, end: int = 0, added: tuple[tuple[str, int], ...] = ()) -> DataFrame:
     """One row per piece of every document, with the sequence that holds it and the offset there.
 
-    ``ranks`` is the content of a rank file. Pieces fill a sequence from offset 0
+    ``ranks`` is the content of a rank file, ``added`` the strings with ids beside it. Pieces fill a sequence from offset 0
     without gaps. Repeated rows are packed like any others; an empty table gives no
     sequences; columns other than ``doc_id`` and ``text`` are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    pieces = cut(docs, ranks, size, end).withColumn("_part", F.spark_partition_id()).checkpoint()
+    pieces = cut(docs, ranks, size, end, added).withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = pieces.groupBy("length", "_part").agg(F.count("*").alias("_n")).checkpoint()
     histogram = np.zeros(size + 1, dtype=np.int64)
     for length, n in counts.groupBy("length").agg(F.sum("_n")).collect():

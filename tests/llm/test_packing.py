@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from martforge.llm import packing
+from martforge.llm import jobs, packing
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 SIZE = 256
@@ -58,6 +58,15 @@ def test_every_token_has_its_place(spark, ranks, encode):
     assert len(sequences) <= -(-total // SIZE) + 2
 
 
+def test_added_tokens_in_texts(spark, encode, tmp_path):
+    # Texts made up for this test: they hold the mark that usually stands between texts.
+    texts = ["<|endoftext|>", "one <|endoftext|> two", "a  <|endoftext|><|endoftext|>\n b", "<|endoftext", "plain"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    for r in jobs.packed_sequences(spark, str(tmp_path)).collect():
+        ids = np.array(encode(texts[r.doc_id]), dtype="<u4")
+        assert (r.length, r.ids_crc32) == (len(ids), zlib.crc32(ids.tobytes()))
+
+
 def test_no_documents(spark, ranks):
     assert packing.pack(documents(spark, ["x"]).limit(0), ranks, SIZE).count() == 0
 
