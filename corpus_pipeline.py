@@ -6,7 +6,7 @@ folder that holds the other tables. All but the last return documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from martforge.llm import isolation, mixing, packing, secret_scan, set_join
 from martforge.llm.jobs import added_tokens, rank_file, table
@@ -30,8 +30,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The weighted mixture of sources; a document that the mixture takes twice has two rows."""
-    sized = docs.withColumn("size", mixing.word_count("text"))
-    return mixing.write_out(mixing.mix_sources(sized)).select(docs.columns)
+    used = ("doc_id", "text", "source")
+    # The other columns travel in one, as their names may be those of the mixture's own columns.
+    others = F.struct(*(c for c in docs.columns if c not in used)).alias("_others")
+    mixed = mixing.write_out(mixing.mix_sources(docs.select(*used, mixing.word_count("text").alias("size"), others)))
+    return mixed.select(*(c if c in used else F.col("_others").getField(c).alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

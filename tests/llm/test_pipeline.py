@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from martforge.llm import secret_scan
 from tests.llm.samples import ODD_TEXTS, documents, prose
@@ -35,6 +37,17 @@ def test_stages_take_effect(spark, tmp_path):
     assert {r.doc_id for r in packed} == set(ids["source mixture"])
 
 
+def test_columns_named_like_those_of_the_mixture(spark, tmp_path):
+    names = ["size", "source_size", "target", "taken"]
+    docs = documents(spark, [prose(i, 20) for i in range(30)])
+    docs = docs.select(*(F.concat(F.lit(name), "doc_id").alias(name) for name in names), "*")
+    mixed = corpus_pipeline.mix_by_source(spark, docs, str(tmp_path))
+    assert mixed.columns == docs.columns
+    rows = mixed.collect()
+    assert rows and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+    assert corpus_pipeline.mix_by_source(spark, docs.select("doc_id", "text", "source"), str(tmp_path)).count() == len(rows)
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(os.path.join(tmp_path, "labels.parquet"))
     docs = documents(spark, ["x"]).limit(0)
