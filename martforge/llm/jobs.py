@@ -7,7 +7,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from martforge.llm import interleave, isolation, mixing, packing, pivot_search, pu_classifier, repeated_text, secret_scan, set_join, url_cascade
+from martforge.llm import (
+    interleave, isolation, mixing, packing, phrase_mining, pivot_search, projection_links, pu_classifier,
+    repeated_text, secret_scan, set_join, url_cascade, whitening,
+)
 from martforge.session import checkpoint_root
 
 #: Hosts and paths that the address job allows or blocks.
@@ -101,3 +104,18 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur twice."""
     out = repeated_text.remove_repeats(table(spark, folder, "documents"), 200)
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the 16 directions in which vectors vary most, scaled to equal variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"), 16)
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together far more often than by chance."""
+    return phrase_mining.collocations(table(spark, folder, "documents"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more."""
+    return projection_links.link(table(spark, folder, "embeddings"))

@@ -71,7 +71,7 @@ def mix_sources(
     ordered = running_total(
         rows.withColumn("_place", random_place(seed, key)),
         ["source"], "_place", [key, "size"], F.col("size"), range_count(rows.count()), "_before",
-    )
+    )
     budget = F.round("target").cast("long")
     whole = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     left = budget - whole * F.col("source_size") - F.col("_before")

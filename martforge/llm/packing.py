@@ -62,7 +62,7 @@ def cut(docs: DataFrame, ranks: bytes, size: int, end: int = 0, added: tuple[tup
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"].take(pa.array(row)), "piece": pa.array(piece, pa.int32()),
                 "start": pa.array(start), "length": pa.array(length), "ids_crc32": pa.array(crc),
-            })
+            })
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {key}, {PIECES}")

@@ -127,7 +127,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
         "owner": pa.array(owner, pa.int64()), "key": pa.array(key, pa.int64()), "lead": pa.array(lead, pa.int32()),
         "around": pa.array(around, pa.binary()), "around_id": pa.array(ids, pa.int64()), "places": pa.array(places, pa.list_(pa.int32())),
-    })
+    })
 
 
 def _passages(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
@@ -202,7 +202,7 @@ def _stretches(around: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "passage": passage.view(np.int64), "n": rows["n"].take(at),
                     "around_id": rows["around_id"].take(at), "before": before.astype(np.int32),
-                })
+                })
 
     found = different.select("key", "around_id", "lead", "around", "n").mapInArrow(read, "passage long, n long, around_id long, before int")
     path = scratch_path(around.sparkSession, "passages")
@@ -241,7 +241,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 4) -> Data
         around.select("owner", "around_id", "places").distinct().join(reach, "around_id")
         .select("owner", F.explode("places").alias("p"), "before", "after")
         .groupBy("owner").agg(F.collect_set(F.struct((F.col("p") - F.col("before")).alias("a"), (F.col("p") + F.col("after")).alias("b"))).alias("spans"))
-    )
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -265,7 +265,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 4) -> Data
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "kept": pa.array(kept, pa.binary()), "n_bytes": pa.array(sizes, pa.int64()),
                 "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64()),
-            })
+            })
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return rows.join(spans, "owner", "left").select("doc_id", "text", "spans").mapInArrow(

@@ -56,7 +56,7 @@ KEYED_KINDS = (
      lambda m: crc_holds(m[0])),
     ("npm", ("npm_",), re.compile(rb"npm_[0-9A-Za-z]{36}(?![0-9A-Za-z])"), lambda m: crc_holds(m[0])),
     ("wallet", ("xprv",), re.compile(rb"xprv[1-9A-HJ-NP-Za-km-z]{107}(?![0-9A-Za-z])"), lambda m: base58_holds(m[0])),
-)
+)
 NAMES = tuple(kind[0] for kind in KEYED_KINDS)
 #: The first so many kinds need no checksum.
 PLAIN_KINDS = 3

@@ -160,7 +160,7 @@ def _pairs(found: list[np.ndarray], owners: list[int]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
         "signature": np.concatenate(found).view(np.int64),
         "set": np.repeat(np.array(owners, dtype=np.int64), [len(f) for f in found]),
-    })
+    })
 
 
 def _shared(index: DataFrame) -> DataFrame:
@@ -296,7 +296,7 @@ def _contents(docs: DataFrame, described: DataFrame, wanted: DataFrame) -> DataF
                 yield pa.RecordBatch.from_pydict({
                     "set": pa.array(map(set_id, sets), pa.int64()),
                     "shingles": pa.array([s.tobytes() for s in sets], pa.binary()), "sketch": pa.array([sketch(s).tobytes() for s in sets], pa.binary()),
-                })
+                })
 
     return rows.mapInArrow(read, "set long, shingles binary, sketch binary")
 

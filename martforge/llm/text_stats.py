@@ -13,7 +13,7 @@ SYMBOLS = b"#*$%&|<>"
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_chars", "n_upper", "n_digits", "n_marks", "n_distinct_words", "n_short_words",
-)
+)
 
 
 def _marks(characters: bytes) -> np.ndarray:
@@ -117,5 +117,5 @@ def ratios(counts: dict[str, np.ndarray]) -> np.ndarray:
         counts["n_marks"] / words,
         counts["n_distinct_words"] / words**0.9,
         counts["n_short_words"] / words,
-    ]).astype(np.float64)
+    ]).astype(np.float64)
 

@@ -24,7 +24,7 @@ def prose(seed: int, words: int) -> str:
 ODD_TEXTS = [
     None, "", " ", "\n\n", "one", "a b c a b c", "tab\tand\x0bvertical", "é 😀 ﬁ\u00a0x ß", "x\nx\n x\nx",
     "same same same same", "long " * 30_000, "y" * 70_000,
-]
+]
 
 
 def document_rows(texts: list[str | None], first: int = 0) -> list[tuple]:
