@@ -47,7 +47,7 @@ class Walk:
                     creature, name, flags[0], ", ".join(s for _, s in sorted(forms[creature])) or None, parent, species[parent][1], *flags[1:],
                     *self.types.get(creature, (None,) * 2), *self.abilities.get(creature, (None,) * 3),
                     *(max(values[stat], default=None) for stat in CORE), total, self.tier(total),
-                ))
+                ))
 
     @staticmethod
     def slots(links: list[tuple], names: dict, count: int) -> dict[int, tuple]:
