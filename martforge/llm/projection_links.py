@@ -92,12 +92,12 @@ def _dot(a: str | Column, b: str | Column) -> Column:
 
 def unit_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     """``id`` and ``v``, of length 1, of the vectors that are not null or zero and hold finite numbers only."""
-    parts = vectors.select(F.col(key).alias("id"), F.transform(vector, lambda x: x.cast("double")).alias("v"))
-    finite = parts.where(F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))))
-    # Dividing by the largest entry first keeps squares of very large and very small entries in range.
-    largest = F.array_max(F.transform("v", lambda x: F.abs(x)))
-    scaled = finite.withColumn("m", largest).where("m > 0").select("id", F.transform("v", lambda x: x / F.col("m")).alias("v"))
-    return scaled.withColumn("m", F.sqrt(_dot("v", "v"))).select("id", F.transform("v", lambda x: x / F.col("m")).alias("v"))
+    parts = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"))
+    whole = parts.where(F.forall("v", lambda x: x.isNotNull()))
+    # Squares of very large and very small entries stay in range once divided by the largest entry; NaN counts as largest.
+    scaled = whole.withColumn("m", F.greatest(F.array_max("v"), -F.array_min("v"))).where((F.col("m") > 0) & (F.col("m") < float("inf")))
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + (x / F.col("m")) * (x / F.col("m"))))
+    return scaled.withColumn("length", length).select("id", F.transform("v", lambda x: x / F.col("m") / F.col("length")).alias("v"))
 
 
 def _placed(rows: DataFrame, lines: Lines, name: str) -> DataFrame:
@@ -118,20 +118,24 @@ def _placed(rows: DataFrame, lines: Lines, name: str) -> DataFrame:
 
 
 def fold(rows: DataFrame, dims: int, least: float) -> DataFrame:
-    """``id`` and ``head`` of every vector: the smallest id it met within half the limit's angle, or its own.
+    """``id``, ``head`` and ``angle`` of every vector: the smallest id it met within half the limit's angle, or its own.
 
     In each round, vectors that lie farthest out in the same directions meet, and take
     over the smallest head among them if it is near enough. Copies agree on most
     directions, so the smallest id of a group soon reaches all of it.
     """
     close = math.sqrt((1 + least) / 2) + SLACK
-    heads = rows.select("id", F.col("id").alias("head")).checkpoint()
+    heads = rows.select("id", F.col("id").alias("head"), F.lit(0.0).alias("angle")).checkpoint()
     for r in range(FOLDS):
         cells = _placed(rows, Lines(dims, 1, FOLD_DIGITS, dims, seed=100 + r), "id").select("id", "cell")
         met = cells.join(heads, "id").groupBy("cell").agg(F.min("head").alias("first"), F.max("head").alias("last")).where("first < last")
         first = met.join(rows.select(F.col("id").alias("first"), F.col("v").alias("first_v")), "first")
-        nearer = rows.join(cells, "id").join(first, "cell").where(_dot("v", "first_v") >= close).select("id", "first")
-        heads = heads.join(nearer, "id", "left").select("id", F.least("head", "first").alias("head")).checkpoint()
+        seen = rows.join(cells, "id").join(first, "cell").select("id", "first", _dot("v", "first_v").alias("cosine"))
+        nearer = seen.where(F.col("cosine") >= close).select("id", "first", F.acos(F.least("cosine", F.lit(1.0))).alias("new"))
+        taken = F.coalesce(F.col("first") < F.col("head"), F.lit(False))
+        heads = heads.join(nearer, "id", "left").select(
+            "id", F.when(taken, F.col("first")).otherwise(F.col("head")).alias("head"), F.when(taken, F.col("new")).otherwise(F.col("angle")).alias("angle")
+        ).checkpoint()
     return heads
 
 
@@ -151,12 +155,8 @@ def link(vectors: DataFrame, least: float = 0.9, key: str = "vec_id", vector: st
     rows = rows.where(F.size("v") == dims)
 
     heads = fold(rows, dims, least)
-    members = heads.join(rows, "id").checkpoint()
-    centres = rows.select(F.col("id").alias("head"), F.col("v").alias("centre"))
-    reach = F.max(F.acos(F.least(_dot("v", "centre"), F.lit(1.0))))
-    groups = members.join(centres, "head").groupBy("head").agg(
-        F.count("*").alias("size"), F.min("id").alias("first"), reach.alias("reach"), F.first("centre").alias("centre")
-    ).checkpoint()
+    members = heads.select("id", "head").join(rows, "id").checkpoint()
+    groups = heads.groupBy("head").agg(F.count("*").alias("size"), F.min("id").alias("first"), F.max("angle").alias("reach")).checkpoint()
 
     lines = calibrate(dims, n, least)
     spans = _placed(members, lines, "head").groupBy("head", "cell").agg(F.min("at").alias("low"), F.max("at").alias("high"))
@@ -170,7 +170,8 @@ def link(vectors: DataFrame, least: float = 0.9, key: str = "vec_id", vector: st
 
     # Two groups can hold a link only if their centres are near enough for it.
     for side in ("head", "other"):
-        pairs = pairs.join(groups.select(F.col("head").alias(side), F.col("reach").alias(f"{side}_reach"), F.col("centre").alias(f"{side}_centre")), side)
+        pairs = pairs.join(groups.select(F.col("head").alias(side), F.col("reach").alias(f"{side}_reach")), side)
+        pairs = pairs.join(rows.select(F.col("id").alias(side), F.col("v").alias(f"{side}_centre")), side)
     apart = F.acos(F.greatest(F.least(_dot("head_centre", "other_centre"), F.lit(1.0)), F.lit(-1.0)))
     near = pairs.where(apart <= math.acos(least) + F.col("head_reach") + F.col("other_reach") + 1e-6).select("head", "other").checkpoint()
     both = near.union(near.select("other", "head"))
