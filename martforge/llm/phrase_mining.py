@@ -8,8 +8,8 @@ the next length. A phrase can't be more frequent than the phrases inside it, so
 is lost.
 
 A phrase is known by two ids, those of the phrases without its last and without its
-first word, so texts are compared only for single words. Spark chooses how to join: the
-frequent phrases are sent to all tasks while they are small, and shuffled beyond.
+first word, so texts are compared only for single words. Frequent phrases are sent to all
+tasks while their measured size is small; beyond that, occurrences are shuffled to them.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from martforge.llm.scratch import Scratch
+from martforge.operators.joins import sized_side
 
 PIECE_ENDS = r"[.,;:!?\n\x0B\f\r]"
 BLANKS = " \t"
@@ -39,7 +40,7 @@ def _pairs_of_words(docs: DataFrame, words: DataFrame) -> DataFrame:
     places = places.select("lang", "piece", "words", F.posexplode("words").alias("pos", "left"))
     beside = places.select("lang", "piece", "pos", "left", F.get("words", F.col("pos") + 1).alias("right")).where("right IS NOT NULL")
     for side, name in (("left", "first"), ("right", "last")):
-        beside = beside.join(words.select("lang", F.col("phrase").alias(side), F.col("id").alias(name)), ["lang", side])
+        beside = beside.join(sized_side(words.select("lang", F.col("phrase").alias(side), F.col("id").alias(name))), ["lang", side])
     return beside.select("piece", "pos", "first", "last")
 
 
@@ -79,7 +80,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, scratch: Scratch
         found = scratch.store(f"phrases-{size}", named)
         levels.append(found)
         if size < longest:
-            frequent = pairs.join(found.select("first", "last", "id"), ["first", "last"])
+            frequent = pairs.join(sized_side(found.select("first", "last", "id")), ["first", "last"])
             places = scratch.store(f"places-{size}", frequent.select("piece", "pos", "id"))
         scratch.drop(f"pairs-{size}")
     return reduce(DataFrame.unionByName, levels), totals
@@ -118,7 +119,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     )
     for side, name in (("left", "l"), ("right", "r")):
         cuts = cuts.join(phrases.select("lang", F.col("phrase").alias(side), F.col("count").alias(name)), ["lang", side])
-    scores = cuts.join(F.broadcast(totals) if totals.count() < 10_000 else totals, "lang").withColumns({c: _exact(c) for c in ("a", "l", "r", "n")})
+    scores = cuts.join(sized_side(totals), "lang").withColumns({c: _exact(c) for c in ("a", "l", "r", "n")})
     scores = scores.withColumn("score", F.expr("1000 * a * n DIV (l * r)"))
     lowest = scores.groupBy("lang", "phrase").agg(F.min(F.struct("score", "cut", "a", "l", "r", "n")).alias("of"))
     numbers = [F.col(f"of.{c}").cast("long").alias(c) for c in ("a", "l", "r", "n", "score")]
