@@ -1,12 +1,15 @@
 """Sources and sinks: CSV ingestion, the load audit and catalog tables."""
 
 from martforge.sources.catalog import (
+    append_table,
     ensure_database,
     expire_versions,
+    merge_table,
     publish_view,
     replace_table,
     row_counts,
     scan,
+    stored_rows,
     table_exists,
 )
 from martforge.sources.csv import infer_schema, read_csv
@@ -23,16 +26,19 @@ __all__ = [
     "DeclaredFile",
     "MissingTableError",
     "UnknownFileError",
+    "append_table",
     "ensure_database",
     "expire_versions",
     "infer_schema",
     "ingest",
     "load_status",
+    "merge_table",
     "publish_view",
     "raise_if_unloaded",
     "read_csv",
     "replace_table",
     "row_counts",
     "scan",
+    "stored_rows",
     "table_exists",
 ]

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -42,9 +43,14 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(qualified(database, table))
 
 
-# Marks the views that replace_table publishes, and names the version behind each.
-VERSION_PROPERTY = "martforge.version"
+# Marks the views published here. Which versions a view reads stands in its own text, so a switch is one catalog change.
+PUBLISHED_PROPERTY = "martforge.version"
 _VERSION_NAME = re.compile(r"(.+)__v(\d{14})_[0-9a-f]{12}")
+# Parts that a table may gather by appending before they are written together.
+MAX_PARTS = 24
+# Merged rows are written into the table once they are more than this share of its rows.
+MAX_MERGED_SHARE = 0.25
+_GONE = "_gone"
 
 
 class NameTakenError(RuntimeError):
@@ -74,39 +80,144 @@ def replace_table(
     spark = df.sparkSession
     ensure_database(spark, database, location)
     _holder(spark, database, table)
-    version = _version_name(table)
-    observation = Observation(f"rows_{version}")
-    counted = df.observe(observation, F.count(F.lit(1)).alias("n_rows"))
+    version, n_rows = _write_version(df, database, table, format)
     try:
-        counted.write.format(format).mode("errorifexists").saveAsTable(qualified(database, version))
-        n_rows = int(observation.get.get("n_rows", 0))
-        _publish(spark, database, table, version)
+        _switch(spark, database, table, f"SELECT * FROM {qualified(database, version)}")
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, version)}")
         raise
     return n_rows
 
 
-def append_table(df: DataFrame, database: str, table: str) -> None:
-    """Add rows to the table published as ``database.table``, or publish them if it is missing."""
-    spark = df.sparkSession
+def append_table(df: DataFrame, database: str, table: str, *, hidden: Sequence[str] = ()) -> None:
+    """Add rows to the table published as ``database.table``, or publish them if it is missing.
+
+    The rows are written as a part of their own, which joins the table in one catalog
+    change: readers see all of them or none. ``hidden`` columns are stored with the rows
+    but not published; :func:`stored_rows` reads them.
+    """
+    spark, target = df.sparkSession, qualified(database, table)
     ensure_database(spark, database)
-    target, holder = qualified(database, table), _holder(spark, database, table)
-    if holder is None:
-        replace_table(df, database, table)
+    if _holder(spark, database, table) is None:
+        replace_table(df.drop(*hidden), database, table)
+        return
+    columns = spark.table(target).columns
+    parts = _whole_parts(spark, database, table)
+    parts.append(_write_version(df.select(*map(quote, [*columns, *hidden])), database, table)[0])
+    if len(parts) > MAX_PARTS:
+        parts = [_write_version(_union(spark, database, parts), database, table)[0]]
+    _switch(spark, database, table, " UNION ALL ".join(_select(spark, database, part, columns) for part in parts))
+
+
+def merge_table(
+    changes: DataFrame, database: str, table: str, keys: Sequence[str], gone: Column | None = None, hidden: Sequence[str] = ()
+) -> None:
+    """Replace the rows of a published table that have the keys of ``changes``, and add the others.
+
+    ``changes`` has the table's columns and one row per key (NULLs are equal); rows for which
+    ``gone`` is true only remove. Changed rows are stored beside the table and take the
+    place of older ones when it is read, so a merge writes about as much as has changed.
+    Once they are a quarter of the table, it is written anew. Readers see the table
+    before or after a merge, never between, and merging the same rows again changes nothing.
+    ``hidden`` columns are stored but not published; with rows that are gone, too, they
+    stay readable through :func:`stored_rows` until the table is replaced.
+    """
+    spark, target = changes.sparkSession, qualified(database, table)
+    if _holder(spark, database, table) is None:
+        raise ValueError(f"{database}.{table} doesn't exist")
+    columns = spark.table(target).columns
+    left = F.coalesce(gone, F.lit(False)) if gone is not None else F.lit(False)
+    # The changes are read more than once, so they are written first.
+    delta, n_rows = _write_version(changes.select(*map(quote, [*columns, *hidden]), left.alias(_GONE)), database, table)
+    if not n_rows:
+        spark.sql(f"DROP TABLE {qualified(database, delta)}")
+        return
+    if _is_merged(spark, target):
+        base, earlier = current_versions(spark, database, table)
+        offered = delta
+        delta, n_rows = _write_version(_overlaid(spark, database, earlier, delta, keys), database, table)
+        spark.sql(f"DROP TABLE {qualified(database, offered)}")
+    else:
+        parts = _whole_parts(spark, database, table)
+        base = parts[0] if len(parts) == 1 else _write_version(_union(spark, database, parts), database, table)[0]
+    if n_rows > MAX_MERGED_SHARE * spark.table(qualified(database, base)).count():
+        whole = _write_version(_overlaid(spark, database, base, delta, keys), database, table)[0]
+        _switch(spark, database, table, _select(spark, database, whole, columns))
         return
-    stored = qualified(database, _current_version(spark, target)) if holder == "view" else target
-    df.write.mode("append").saveAsTable(stored)
+    same = " AND ".join(f"b.{quote(k)} <=> d.{quote(k)}" for k in keys)
+    kept = f"{_select(spark, database, base, columns, f'b LEFT ANTI JOIN {qualified(database, delta)} d ON {same}')}"
+    _switch(spark, database, table, f"{kept} UNION ALL {_select(spark, database, delta, columns)}")
+
+
+def stored_rows(spark: SparkSession, database: str, table: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The rows of a published table with their hidden columns; of merged tables (with these ``keys``) also rows that are gone."""
+    target = qualified(database, table)
+    if _holder(spark, database, table) == "table":
+        return spark.table(target)
+    versions = current_versions(spark, database, table)
+    return _overlaid(spark, database, *versions, keys) if _is_merged(spark, target) else _union(spark, database, versions)
+
+
+def _union(spark: SparkSession, database: str, versions: Sequence[str]) -> DataFrame:
+    frames = (spark.table(qualified(database, v)) for v in versions)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _overlaid(spark: SparkSession, database: str, base: str, delta: str, keys: Sequence[str]) -> DataFrame:
+    """All rows of ``delta`` and those of ``base`` with other keys."""
+    above = spark.table(qualified(database, delta))
+    below = spark.table(qualified(database, base))
+    others = above.select(*[F.col(quote(k)).alias(f"_key{i}") for i, k in enumerate(keys)])
+    same = [below[quote(k)].eqNullSafe(others[f"_key{i}"]) for i, k in enumerate(keys)]
+    return below.join(others, reduce(Column.__and__, same), "left_anti").unionByName(above, allowMissingColumns=True)
+
+
+def _select(spark: SparkSession, database: str, version: str, columns: Sequence[str], rest: str = "") -> str:
+    """SQL for the published rows of one stored version; ``rest`` follows its name."""
+    there = f" WHERE {_GONE} IS NOT TRUE" if _GONE in spark.table(qualified(database, version)).columns else ""
+    prefix = "b." if rest else ""
+    return f"SELECT {', '.join(prefix + quote(c) for c in columns)} FROM {qualified(database, version)} {rest}{there}"
+
+
+def _whole_parts(spark: SparkSession, database: str, table: str) -> list[str]:
+    """The versions that a table is made of; rows merged beside it, or a stored table of that name, become a version first."""
+    target = qualified(database, table)
+    holder = _holder(spark, database, table)
+    if holder == "table" or _is_merged(spark, target):
+        replace_table(spark.table(target), database, table)
+    return current_versions(spark, database, table)
 
 
 def _version_name(table: str) -> str:
     return f"{table}__v{datetime.now(UTC):%Y%m%d%H%M%S}_{uuid.uuid4().hex[:12]}"
 
 
-def _current_version(spark: SparkSession, target: str) -> str | None:
-    """The version behind a published name; None for a view of someone else."""
-    found = spark.sql(f"SHOW TBLPROPERTIES {target}").where(F.col("key") == VERSION_PROPERTY).first()
-    return found["value"] if found else None
+def _write_version(df: DataFrame, database: str, table: str, format: str = "parquet") -> tuple[str, int]:
+    """Write ``df`` as a new version of a table, not yet published; its name and number of rows."""
+    version = _version_name(table)
+    observation = Observation(f"rows_{version}")
+    counted = df.observe(observation, F.count(F.lit(1)).alias("n_rows"))
+    try:
+        counted.write.format(format).mode("errorifexists").saveAsTable(qualified(database, version))
+    except Exception:
+        df.sparkSession.sql(f"DROP TABLE IF EXISTS {qualified(database, version)}")
+        raise
+    return version, int(observation.get.get("n_rows", 0))
+
+
+def _view_text(spark: SparkSession, target: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {target}").where("col_name = 'View Text'").first()["data_type"]
+
+
+def _is_merged(spark: SparkSession, target: str) -> bool:
+    """Whether rows beside the table take the place of older ones in it."""
+    return spark.catalog.getTable(target).tableType == "VIEW" and " LEFT ANTI JOIN " in _view_text(spark, target)
+
+
+def current_versions(spark: SparkSession, database: str, table: str) -> list[str]:
+    """The stored versions that a published table reads, oldest first."""
+    text = _view_text(spark, qualified(database, table))
+    return list(dict.fromkeys(re.findall(re.escape(table) + r"__v\d{14}_[0-9a-f]{12}", text)))
 
 
 def _holder(spark: SparkSession, database: str, table: str) -> str | None:
@@ -116,32 +227,31 @@ def _holder(spark: SparkSession, database: str, table: str) -> str | None:
         return None
     if spark.catalog.getTable(target).tableType != "VIEW":
         return "table"
-    if _current_version(spark, target) is None:
+    if spark.sql(f"SHOW TBLPROPERTIES {target}").where(F.col("key") == PUBLISHED_PROPERTY).isEmpty():
         raise NameTakenError(f"{database}.{table} is a view that replace_table did not publish")
     return "view"
 
 
-def _publish(spark: SparkSession, database: str, table: str, version: str) -> None:
-    """Point ``database.table`` at the finished version."""
-    target, query = qualified(database, table), f"SELECT * FROM {qualified(database, version)}"
+def _switch(spark: SparkSession, database: str, table: str, query: str) -> None:
+    """Point ``database.table`` at finished versions, in one catalog change where it is published already."""
+    target = qualified(database, table)
     holder = _holder(spark, database, table)
     if holder == "view":
         spark.sql(f"ALTER VIEW {target} AS {query}")
-        spark.sql(f"ALTER VIEW {target} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}')")
         return
     aside = qualified(database, _version_name(table)) if holder == "table" else None
     if aside:
         spark.sql(f"ALTER TABLE {target} RENAME TO {aside}")
     try:
-        spark.sql(f"CREATE VIEW {target} TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}') AS {query}")
+        spark.sql(f"CREATE VIEW {target} TBLPROPERTIES ('{PUBLISHED_PROPERTY}' = 'true') AS {query}")
     except Exception:
         if aside:
             spark.sql(f"ALTER TABLE {aside} RENAME TO {target}")
         raise
 
 
-def expire_versions(spark: SparkSession, database: str, older_than: datetime) -> list[str]:
-    """Drop versions written before ``older_than`` that no published name points to.
+def expire_versions(spark: SparkSession, database: str, older_than: datetime, table: str | None = None) -> list[str]:
+    """Drop versions (of one table, if named) written before ``older_than`` that no published name points to.
 
     Works from the catalog, so versions of earlier runs go, too. Choose a time before
     which no reader that is still running began. Returns the names dropped.
@@ -150,13 +260,11 @@ def expire_versions(spark: SparkSession, database: str, older_than: datetime) ->
     names = {t.name for t in spark.catalog.listTables(quote(database)) if not t.isTemporary}
     for name in sorted(names):
         parts = _VERSION_NAME.fullmatch(name)
-        if not parts or parts[2] >= f"{older_than.astimezone(UTC):%Y%m%d%H%M%S}":
+        if not parts or parts[1] != (table or parts[1]) or parts[2] >= f"{older_than.astimezone(UTC):%Y%m%d%H%M%S}":
             continue
         published = qualified(database, parts[1])
-        if parts[1] in names:
-            plan = spark.sql(f"SHOW CREATE TABLE {published}").first()[0]
-            if name in plan:
-                continue
+        if parts[1] in names and spark.catalog.getTable(published).tableType == "VIEW" and name in _view_text(spark, published):
+            continue
         spark.sql(f"DROP TABLE {qualified(database, name)}")
         dropped.append(name)
     return dropped

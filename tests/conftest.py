@@ -21,6 +21,8 @@ TABLE_NAMES = (
     "type_kinds",
     "creature_abilities",
     "abilities",
+    "creature_updates",
+    "stat_deliveries",
 )
 
 
