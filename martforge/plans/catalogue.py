@@ -27,7 +27,8 @@ from martforge.operators.reshape import (
     pivot_slots,
     total,
 )
-from martforge.sources.catalog import quote
+from martforge.plans.descriptions import MART_COLUMNS, RAW_COLUMNS, RELATIONS
+from martforge.sources.catalog import quote, replace_table
 from martforge.sources.ingest import DeclaredFile
 
 # The nine exports that make up the raw layer, in load order.
@@ -49,7 +50,10 @@ PINNED_TYPES = {
     "forms": {"form_order": "string"},
 }
 
-MANIFEST = tuple(DeclaredFile(f"{name}.csv", PINNED_TYPES.get(name, {})) for name in SOURCE_TABLES)
+MANIFEST = tuple(
+    DeclaredFile(f"{name}.csv", PINNED_TYPES.get(name, {}), comment=RELATIONS[f"raw_{name}"], columns=RAW_COLUMNS[name])
+    for name in SOURCE_TABLES
+)
 
 # The six core stats, by their lookup names.
 CORE_STATS = ("hp", "attack", "defense", "special-attack", "special-defense", "speed")
@@ -182,6 +186,18 @@ def raw_relation(source: str) -> str:
     return f"raw_{source}"
 
 
+def store(df: DataFrame, database: str, relation: str) -> int:
+    """Replace a raw, staging or mart table, with the descriptions that belong to it; returns rows written."""
+    staged = STAGING_BY_RELATION.get(relation)
+    if staged:
+        comment = "Cleaned names and types: " + RELATIONS[raw_relation(staged.source)]
+        columns = {out: RAW_COLUMNS[staged.source][source] for out, source in staged.columns}
+    else:
+        comment = RELATIONS[relation]
+        columns = MART_COLUMNS.get(relation) or RAW_COLUMNS[relation.removeprefix("raw_")]
+    return replace_table(df, database, relation, comment=comment, columns=columns)
+
+
 def read_sources(spark: SparkSession, folder: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
     """The raw exports stored as ``<folder>/<name>.parquet``, by source name."""
     base = folder.rstrip("/")
@@ -230,6 +246,15 @@ def measures_wide_query(stat_kinds: DataFrame, stored_stats: str) -> str:
     return f"SELECT {', '.join(['creature_id', *cells])} FROM {stored_stats} GROUP BY creature_id"
 
 
+def measures_wide_columns(stat_kinds: DataFrame) -> dict[str, str]:
+    """What each column of :func:`measures_wide` holds."""
+    stats = collect_domain(stat_kinds, "stat_id", "stat_name")
+    return {"creature_id": "Creature that was measured."} | {
+        entry.column_name: f"Largest measured base value of {entry.column_name.replace('_', ' ')}; NULL without measurements."
+        for entry in stats
+    }
+
+
 def stat_totals(stats: DataFrame, stat_kinds: DataFrame) -> DataFrame:
     """Per creature, the sum of base stats over the six core stats, by name."""
     return total(

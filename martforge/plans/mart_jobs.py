@@ -22,8 +22,9 @@ from martforge.plans.catalogue import (
     creature_profile,
     read_sources,
     stage_all,
+    store,
 )
-from martforge.sources.catalog import replace_table, scan
+from martforge.sources.catalog import scan
 
 MART_DATABASE = "mart"
 
@@ -47,7 +48,7 @@ def build_marts(
     builders = {PROFILE_MART: creature_profile, MEASURES_MART: creature_measures}
 
     def write(name: str) -> int:
-        return replace_table(builders[name](staged), database, name)
+        return store(builders[name](staged), database, name)
 
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:
         list(pool.map(write, builders))
@@ -57,14 +58,14 @@ def build_marts(
 def creature_profile_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the profile mart; return the stored table."""
     staged = stage_all(read_sources(spark, folder))
-    replace_table(creature_profile(staged), MART_DATABASE, PROFILE_MART)
+    store(creature_profile(staged), MART_DATABASE, PROFILE_MART)
     return scan(spark, PROFILE_MART, MART_DATABASE)
 
 
 def creature_measures_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the measures mart; return the stored table."""
     staged = stage_all(read_sources(spark, folder))
-    replace_table(creature_measures(staged), MART_DATABASE, MEASURES_MART)
+    store(creature_measures(staged), MART_DATABASE, MEASURES_MART)
     return scan(spark, MEASURES_MART, MART_DATABASE)
 
 

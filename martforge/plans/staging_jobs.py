@@ -14,8 +14,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.plans.catalogue import STAGING, raw_relation, read_sources, stage_source
-from martforge.sources.catalog import replace_table, row_counts, scan
+from martforge.plans.catalogue import STAGING, raw_relation, read_sources, stage_source, store
+from martforge.sources.catalog import row_counts, scan
 
 STAGING_DATABASE = "stg"
 
@@ -94,7 +94,7 @@ UNION ALL SELECT 'raw_abilities', count(*) FROM abilities
 def _stage_and_store(spark: SparkSession, folder: str, source: str) -> DataFrame:
     raw = read_sources(spark, folder, (source,))[source]
     relation = f"stg_{source}"
-    replace_table(stage_source(raw, source), STAGING_DATABASE, relation)
+    store(stage_source(raw, source), STAGING_DATABASE, relation)
     return scan(spark, relation, STAGING_DATABASE)
 
 
@@ -156,7 +156,7 @@ def build_staging(
     replaced whole, and its row count is observed during the write.
     """
     def one(spec):
-        return spec.relation, replace_table(stage_source(raw[spec.source], spec.source), database, spec.relation)
+        return spec.relation, store(stage_source(raw[spec.source], spec.source), database, spec.relation)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(one, STAGING))

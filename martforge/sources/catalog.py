@@ -30,6 +30,11 @@ def qualified(database: str, table: str) -> str:
     return f"{quote(database)}.{quote(table)}"
 
 
+def literal(text: str) -> str:
+    """``text`` as a string in Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create ``database`` if it does not exist; an existing one is left alone."""
     where = f" LOCATION '{location}'" if location else ""
@@ -64,6 +69,8 @@ def replace_table(
     *,
     location: str | None = None,
     format: str = "parquet",
+    comment: str | None = None,
+    columns: Mapping[str, str] | None = None,
 ) -> int:
     """Fully replace the table published as ``database.table`` with ``df``.
 
@@ -76,8 +83,13 @@ def replace_table(
     of rows written, counted by an observation during the write rather than by a
     second scan. No version is dropped here, so frames read earlier stay readable;
     :func:`expire_versions` drops old ones.
+
+    ``comment`` describes the table and ``columns`` its columns, by name; both are stored
+    in the catalog, where any later session finds them.
     """
     spark = df.sparkSession
+    if columns:
+        df = df.select(*[F.col(quote(c)).alias(c, metadata={"comment": columns[c]}) if c in columns else F.col(quote(c)) for c in df.columns])
     ensure_database(spark, database, location)
     _holder(spark, database, table)
     version, n_rows = _write_version(df, database, table, format)
@@ -86,6 +98,8 @@ def replace_table(
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, version)}")
         raise
+    if comment and spark.catalog.getTable(qualified(database, table)).description != comment:
+        spark.sql(f"ALTER VIEW {qualified(database, table)} SET TBLPROPERTIES ('comment' = {literal(comment)})")
     return n_rows
 
 
@@ -270,22 +284,37 @@ def expire_versions(spark: SparkSession, database: str, older_than: datetime, ta
     return dropped
 
 
-def publish_view(spark: SparkSession, name: str, query: DataFrame | str, database: str | None = None) -> None:
+def publish_view(
+    spark: SparkSession,
+    name: str,
+    query: DataFrame | str,
+    database: str | None = None,
+    *,
+    comment: str | None = None,
+    columns: Mapping[str, str] | None = None,
+) -> None:
     """Publish a query under ``name`` without storing its rows.
 
     SQL text over catalog tables becomes a persistent view in ``database``; a
     DataFrame becomes a temporary view of this session (a persistent view
-    cannot refer to session-local plans).
+    cannot refer to session-local plans). A persistent view can be described by ``comment``
+    and ``columns`` (all of them, in order); it is then created anew only if its text changes.
     """
     if isinstance(query, str):
         target = qualified(database, name) if database else quote(name)
         if database:
             ensure_database(spark, database)
             if spark.catalog.tableExists(target):
-                # One catalog change, so the name never disappears.
-                spark.sql(f"ALTER VIEW {target} AS {query}")
-                return
-        spark.sql(f"CREATE OR REPLACE VIEW {target} AS {query}")
+                described = not columns or spark.catalog.getTable(target).description == comment
+                if described and _view_text(spark, target) == query:
+                    return
+                if not columns:
+                    # One catalog change, so the name never disappears.
+                    spark.sql(f"ALTER VIEW {target} AS {query}")
+                    return
+        names = f" ({', '.join(f'{quote(c)} COMMENT {literal(text)}' for c, text in columns.items())})" if columns else ""
+        note = f" COMMENT {literal(comment)}" if comment else ""
+        spark.sql(f"CREATE OR REPLACE VIEW {target}{names}{note} AS {query}")
     else:
         query.createOrReplaceTempView(name)
 
