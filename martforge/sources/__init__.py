@@ -14,15 +14,19 @@ from martforge.sources.catalog import (
 )
 from martforge.sources.csv import infer_schema, read_csv
 from martforge.sources.ingest import (
+    ChangedFileError,
     DeclaredFile,
     MissingTableError,
     UnknownFileError,
     ingest,
+    ingest_guarded,
     load_status,
+    raise_if_refused,
     raise_if_unloaded,
 )
 
 __all__ = [
+    "ChangedFileError",
     "DeclaredFile",
     "MissingTableError",
     "UnknownFileError",
@@ -31,9 +35,11 @@ __all__ = [
     "expire_versions",
     "infer_schema",
     "ingest",
+    "ingest_guarded",
     "load_status",
     "merge_table",
     "publish_view",
+    "raise_if_refused",
     "raise_if_unloaded",
     "read_csv",
     "replace_table",

@@ -12,8 +12,11 @@ from martforge.sources import (
     DeclaredFile,
     MissingTableError,
     UnknownFileError,
+    ChangedFileError,
     ingest,
+    ingest_guarded,
     load_status,
+    raise_if_refused,
     publish_view,
     raise_if_unloaded,
     read_csv,
@@ -192,3 +195,29 @@ def test_declared_schema_skips_inference(spark, tmp_path):
     report = ingest(spark, str(tmp_path), [declared], "src_schema").collect()
     assert [tuple(r)[2:] for r in report] == [("loaded", 2)]
     assert [r["code"] for r in scan(spark, "raw_codes", "src_schema").orderBy("id").collect()] == ["007", "10"]
+
+
+def test_guarded_load_refuses_changed_files(spark, tmp_path):
+    files = [DeclaredFile(f"{name}.csv") for name in ("fine", "lost", "typed", "allowed", "gone", "first")]
+    old = tmp_path / "old"
+    new = tmp_path / "new"
+    old.mkdir()
+    new.mkdir()
+    for declared in files[:5]:
+        _write(old, declared.file, "id,size,name\n1,5,a\n2,,b\n")
+    _write(new, "fine.csv", "name,id,extra,size\n007,3,x,\n8,4,y,\n")  # names that look like numbers, sizes all empty
+    _write(new, "lost.csv", "id,name\n3,c\n")
+    _write(new, "typed.csv", "id,size,name\n3,tall,c\n4,6,d\n5.5,7,e\n")
+    _write(new, "allowed.csv", "id,size,name\n3,tall,c\n")
+    _write(new, "first.csv", "id\n1\n")
+    ingest(spark, str(old), files, "guarded")
+    report = ingest_guarded(spark, str(new), files, "guarded", types_may_change=["allowed.csv"])
+    assert [tuple(r) for r in report.collect()] == [
+        ("fine.csv", "loaded", None, 2), ("lost.csv", "refused", "size", 2), ("typed.csv", "refused", "id, size", 2),
+        ("allowed.csv", "loaded", "size", 1), ("gone.csv", "missing", None, 2), ("first.csv", "loaded", None, 1),
+    ]
+    assert dict(spark.table("guarded.raw_fine").dtypes) == {"name": "string", "id": "bigint", "extra": "string", "size": "bigint"}
+    assert dict(spark.table("guarded.raw_allowed").dtypes)["size"] == "string"
+    assert {r["name"] for r in spark.table("guarded.raw_typed").collect()} == {"a", "b"}
+    with pytest.raises(ChangedFileError, match="typed.csv"):
+        raise_if_refused(report)
