@@ -17,7 +17,7 @@ class Scratch:
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` under a new name and return them read back, so that a lost executor repeats no earlier step."""
         self.names.add(name)
-        rows.write.parquet(f"{self.root}/{name}")
+        rows.write.option("compression", "zstd").parquet(f"{self.root}/{name}")
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{name}")
 
     def drop(self, name: str) -> None:
