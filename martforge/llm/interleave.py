@@ -3,7 +3,8 @@
 Rows are shuffled inside each source by a seeded hash and ranked. A row's rank over
 the size of its source says how far through the source it stands; sorted by that
 fraction, every stretch of rows holds each source in proportion, so equal cuts give
-shards with equal mixtures.
+shards with equal mixtures. Sources start at hashed offsets of less than one row, which
+spreads many small ones evenly, too.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ def interleave(rows: DataFrame, shards: int, seed: int = 0, source: str = "sourc
     placed = rows.withColumn("_place", random_place(seed, key))
     ranked = running_total(placed, [source], "_place", ties, F.lit(1), ranges, "_rank")
     sizes = rows.groupBy(F.col(source).alias("_of")).agg(F.count("*").alias("_size"))
+    offset = F.pmod(F.xxhash64(F.lit(seed), source), F.lit(1 << 20)) / (1 << 20)
     fractions = ranked.join(sizes, F.col(source).eqNullSafe(F.col("_of"))).withColumn(
-        "_fraction", (F.col("_rank") + 0.5) / F.col("_size")
+        "_fraction", (F.col("_rank") + offset) / F.col("_size")
     )
     ordered = running_total(fractions, [], "_fraction", ["_place", *ties], F.lit(1), ranges, "_at")
     total = F.lit(count).cast("long")

@@ -27,6 +27,13 @@ def test_shards_are_equal_and_mixed(spark):
     assert sorted(map(tuple, out)) == sorted(map(tuple, interleave.interleave(rows.repartition(5), 8).collect()))
 
 
+def test_many_small_sources_are_spread(spark):
+    """Half of the rows have a source of their own."""
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "big").otherwise(F.col("id").cast("string")).alias("source"))
+    small = Counter(r.shard for r in interleave.interleave(rows, 8).collect() if r.source != "big")
+    assert set(small) == set(range(8)) and all(abs(n - 250) < 60 for n in small.values())
+
+
 def test_few_equal_or_no_rows(spark):
     row = spark.createDataFrame([(None, None)], "doc_id long, source string")
     assert [(r.shard, r.slot) for r in interleave.interleave(row, 8).collect()] == [(0, 0)]
