@@ -9,12 +9,14 @@ still hold several shingles each:
 * up to 8 shingles: the whole set, and the set without any one of its elements;
 * up to 64: every shingle is a segment, and subsets of three or four among the first
   segments are indexed (so many of the first ones must agree);
-* beyond: as many segments as elements may differ, and some more, because empty
-  segments are left out.
-
-Equal sets count as one throughout. In the first rounds a set is compared only with
-the most similar one outside its component, and components grow by the links found.
-Then all pairs of sets that share a signature but no component are compared.
+* beyond: more segments than elements may differ, so that many must agree. Empty ones
+  aren't indexed; a set with so many of them that no other need agree is cut anew.
+
+Equal sets count as one throughout. First each set is compared with one leader, the
+most connected set of a signature, which settles most of a large group at a cost in
+proportion to its size. Then it is compared with the most similar set outside its
+component, and last with all sets that share a signature but no component. Pairs are
+ruled out early only by a bound that no linked pair can exceed (see :func:`sketch`).
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -42,11 +44,10 @@ CELL_PAIRS = 20_000
 HELD_SHINGLES = 2_000_000
 #: Up to so many ids are sent to all tasks to pick documents; more are joined.
 SENT_IDS = 2_000_000
-#: Rounds that compare each set with the most similar one only, before all pairs left are compared.
-NEAREST_ROUNDS = 2
-#: Parts of a sketch, and sets of one signature that are compared with each other in one task.
-SKETCH_BITS = 7
-SKETCH = 1 << SKETCH_BITS
+#: Share of a set's segments in which a linked one may differ, and segments beyond that share.
+FILLED, SPARE = 0.7, 5
+#: 64-bit words of a sketch, and sets of one signature that are compared with each other in one task.
+SKETCH_WORDS = 16
 BLOCK_SETS = 4000
 
 
@@ -82,19 +83,44 @@ def _band(size: int) -> int:
     return len(BANDS) - 2 + times.bit_length() if times else bisect_right(BANDS, size) - 1
 
 
+def _differing(size: int, last: int) -> int:
+    """Elements in which a set of ``size`` and a linked one, at least as large but not above ``last``, differ at most."""
+    return (size + min(last, size * 100 // MIN_PERCENT)) * (100 - MIN_PERCENT) // (100 + MIN_PERCENT)
+
+
 @lru_cache(maxsize=100_000)
-def _cut(band: int, size: int) -> tuple[int, int]:
-    """Segments of a band beyond 64 shingles, and how many of them a set of ``size`` is indexed by.
+def _cut(band: int, size: int) -> tuple[int, int, int]:
+    """How a set of ``size`` is cut in a band beyond 64 shingles.
 
-    A partner has up to a quarter more shingles. Segments that are empty can't be
-    indexed; the reserve covers their expected number and a wide margin.
+    Returns the segments of the band, how many of them the set is indexed by, and by
+    how many its smallest partner is.
     """
+    last = BANDS[-1] * 2 ** (band - len(BANDS) + 2) - 1
+    used = [math.ceil((_differing(n, last) + SPARE) / FILLED) for n in (last, min(size, last), -(-size * MIN_PERCENT // 100))]
+    return used[0], used[1], used[2]
 
-    def needed(n: int) -> int:
-        return math.ceil((2 * n / 9 + 1 + 8) / (1 - 1.5 * math.exp(-2.0)))
 
-    last = BANDS[-1] * 2 ** (band - len(BANDS) + 2) - 1
-    return needed(last), needed(min(last, size * 5 // 4))
+def _segments(shingles: np.ndarray, band: int, salt: np.ndarray) -> np.ndarray:
+    """Sums over the filled segments of a set.
+
+    Linked sets differ in less than ``FILLED`` of the segments that both use, less
+    ``SPARE``. If they agree on empty segments only, both have more empty ones than
+    the rest holds. Both are then cut once more in another way, until that can't be.
+    """
+    segments, used, fewest = _cut(band, len(shingles))
+    found = []
+    while True:
+        place = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
+        inside = place < used
+        edge = np.flatnonzero(np.diff(place[inside], prepend=np.uint64(segments + 1)))
+        if len(edge):
+            found.append(np.add.reduceat(mix(shingles ^ salt)[inside], edge) + place[edge])
+        empty = np.ones(used, dtype=np.int64)
+        empty[place[edge]] = 0
+        if (np.cumsum(empty)[fewest - 1 :] < (1 - FILLED) * np.arange(fewest, used + 1) + SPARE - 1).all():
+            return np.concatenate(found)
+        salt = mix(salt + np.uint64(1))
+        shingles = np.sort(mix(shingles ^ salt))
 
 
 def signatures(shingles: np.ndarray) -> np.ndarray:
@@ -113,11 +139,7 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
             chosen = np.array(list(combinations(range(len(part)), together)), dtype=np.int64).reshape(-1, together)
             sums = part[chosen].sum(axis=1, dtype=np.uint64)
         else:
-            segments, used = _cut(band, n)
-            place = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
-            inside = place < used
-            edge = np.flatnonzero(np.diff(place[inside], prepend=np.uint64(segments + 1)))
-            sums = np.add.reduceat(spread[inside], edge) + place[edge] if len(edge) else spread[:0]
+            sums = _segments(shingles, band, salt)
         found.append(mix(sums ^ salt))
     return np.concatenate(found) if found else shingles[:0]
 
@@ -129,7 +151,8 @@ def _described(docs: DataFrame) -> DataFrame:
             sizes, ids = zip(*sets, strict=True) if sets else ((), ())
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "set": pa.array(ids, pa.int64())})
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set long")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, set long")
 
 
 def _indexed(docs: DataFrame) -> DataFrame:
@@ -192,20 +215,37 @@ def _shared(index: DataFrame) -> DataFrame:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """The smallest shingle of each of ``SKETCH`` equal parts of the hash range, as a byte; 0 for an empty part."""
-    out = np.zeros(SKETCH, dtype=np.uint8)
-    part = (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
-    first = np.flatnonzero(np.diff(part, prepend=-1))
-    out[part[first]] = shingles[first] % np.uint64(255) + np.uint64(1)
-    return out
+    """The size of a set, then one bit for each of its parts: whether the part holds an odd number of shingles.
+
+    An element that only one of two sets has changes one bit, so sets differ in at
+    least as many elements as their sketches do in bits.
+    """
+    odd = np.bincount((shingles % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.concatenate([[len(shingles)], np.packbits(odd.astype(np.uint8)).view(np.int64)])
 
 
 def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The share of parts in which rows of sketches agree; -1 if it lies five deviations below the limit."""
-    there = ((a | b) > 0).sum(axis=1)
-    same = ((a == b) & (a > 0)).sum(axis=1)
-    share = MIN_PERCENT / 100
-    return np.where(same >= share * there - 5 * np.sqrt(share * (1 - share) * there), same / np.maximum(there, 1), -1.0)
+    """The largest similarity that rows of sketches allow; -1 if it is below the limit."""
+    both = a[:, 0] + b[:, 0]
+    apart = np.bitwise_count((a[:, 1:] ^ b[:, 1:]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+    return np.where((100 - MIN_PERCENT) * both >= (100 + MIN_PERCENT) * apart, (both - apart) / (both + apart), -1.0)
+
+
+def _leader_pairs(rows: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each set with the most similar leader of its signatures, as ``leader`` and ``set``.
+
+    A signature is led by the set that meets most others, counted over all its
+    signatures: among edited copies of one text that is mostly the text itself.
+    """
+    sizes = rows.groupBy("signature").agg(F.count("*").alias("sets"))
+    met = rows.join(sizes, "signature").groupBy("set").agg(F.sum("sets").alias("met"))
+    leaders = rows.join(met, "set").groupBy("signature").agg(F.max_by("set", F.struct("met", "set")).alias("leader"))
+    pairs = rows.join(leaders, "signature").where("leader <> set").select("leader", "set").distinct()
+    known = pairs.join(sketches.toDF("set", "own"), "set").join(sketches.toDF("leader", "other"), "leader")
+    apart = sum(F.bit_count(F.col("own")[i].bitwiseXOR(F.col("other")[i])) for i in range(1, SKETCH_WORDS + 1))
+    both = F.col("own")[0] + F.col("other")[0]
+    near = known.select("leader", "set", both.alias("both"), apart.alias("apart")).where((100 - MIN_PERCENT) * F.col("both") >= (100 + MIN_PERCENT) * F.col("apart"))
+    return near.groupBy("set").agg(F.max_by("leader", F.struct(-F.col("apart") / F.col("both"), "leader")).alias("leader")).select("leader", "set")
 
 
 def _near_pairs(rows: DataFrame, sketches: DataFrame, nearest: bool) -> DataFrame:
@@ -229,7 +269,7 @@ def _near_pairs(rows: DataFrame, sketches: DataFrame, nearest: bool) -> DataFram
         held = None
         for batch in batches:
             now = [batch[c].to_numpy() for c in ("cell", "set", "name")]
-            now.append(np.frombuffer(b"".join(batch["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, SKETCH))
+            now.append(batch["sketch"].flatten().to_numpy().reshape(-1, SKETCH_WORDS + 1))
             if held is not None:
                 now = [np.concatenate(x) for x in zip(held, now, strict=True)]
             if len(now[0]):
@@ -279,26 +319,27 @@ def _rows(leader: np.ndarray, own: np.ndarray, like: np.ndarray | None) -> pa.Re
 
 def _contents(docs: DataFrame, described: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingles of the ``wanted`` sets, read from one document of each."""
-    chosen = described.join(wanted, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id")).select("doc_id").checkpoint()
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    key = F.xxhash64("doc_id").alias("key")
+    chosen = described.join(wanted, "set").groupBy("set").agg(F.min(key).alias("key")).select("key").distinct().checkpoint()
+    rows = docs.select(key, "text")
     few = None
     if chosen.count() <= SENT_IDS:
-        few = docs.sparkSession.sparkContext.broadcast(np.sort(chosen.toArrow()["doc_id"].to_numpy()))
+        few = docs.sparkSession.sparkContext.broadcast(np.sort(chosen.toArrow()["key"].to_numpy()))
     else:
-        rows = rows.join(chosen, "doc_id")
+        rows = rows.join(chosen, "key")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if few is not None:
-                batch = batch.filter(pa.array(np.isin(batch["doc_id"].to_numpy(zero_copy_only=False), few.value)))
+                batch = batch.filter(pa.array(np.isin(batch["key"].to_numpy(), few.value)))
             for start in range(0, batch.num_rows, 500):
                 sets = [s for s in shingle_sets(batch["text"].slice(start, 500)) if len(s)]
                 yield pa.RecordBatch.from_pydict({
                     "set": pa.array(map(set_id, sets), pa.int64()),
-                    "shingles": pa.array([s.tobytes() for s in sets], pa.binary()), "sketch": pa.array([sketch(s).tobytes() for s in sets], pa.binary()),
+                    "shingles": pa.array([s.tobytes() for s in sets], pa.binary()), "sketch": pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
                 })
 
-    return rows.mapInArrow(read, "set long, shingles binary, sketch binary")
+    return rows.mapInArrow(read, "set long, shingles binary, sketch array<long>")
 
 
 def _placed(pairs: DataFrame, contents: DataFrame) -> DataFrame:
@@ -381,10 +422,8 @@ def components(links: DataFrame) -> DataFrame:
         names = after.select("a", "name")
 
 
-def _open(rows: DataFrame, names: DataFrame | None) -> DataFrame:
+def _open(rows: DataFrame, names: DataFrame) -> DataFrame:
     """The rows of signatures whose sets still have different names."""
-    if names is None:
-        return rows.withColumn("name", F.col("set"))
     named = rows.join(names, "set", "left").withColumn("name", F.coalesce("component", "set")).drop("component")
     parted = named.groupBy("signature").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low <> high")
     return named.join(parted.select("signature"), "signature")
@@ -409,12 +448,11 @@ def link(docs: DataFrame) -> DataFrame:
         contents = _contents(docs, described, wanted).select("set", "shingles").checkpoint()
         return _compare(pairs, contents).checkpoint()
 
-    names, links = None, []
-    for _ in range(NEAREST_ROUNDS):
-        links.append(linked(_near_pairs(_open(shared, names), sketches, nearest=True)))
-        names = components(reduce(DataFrame.unionByName, links))
-    links.append(linked(_near_pairs(_open(shared, names), sketches, nearest=False)))
-    names = components(reduce(DataFrame.unionByName, links))
+    links = linked(_leader_pairs(shared, sketches))
+    for nearest in (True, False):
+        names = components(links)
+        links = links.unionByName(linked(_near_pairs(_open(shared, names), sketches, nearest)))
+    names = components(links)
 
     classes = described.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("first"))
     smallest = classes.join(names, "set").groupBy("component").agg(F.min("first").alias("component_id"))
@@ -427,6 +465,6 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
     Documents without words stay. Of repeated rows with the same id and text one stays.
     """
-    found = link(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("_id")).count().checkpoint()
-    kept = docs.join(found.select("_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    found = link(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").count().checkpoint()
+    kept = docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_semi")
     return kept if found.where("count > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])

@@ -55,6 +55,38 @@ def test_components_match_all_pairs(spark):
     assert all(r.n_shingles == len(shingles(texts[r.doc_id])) for r in rows)
 
 
+def test_large_group_of_edited_copies(spark):
+    base, passage = prose(7, 70), prose(8, 30)
+    texts = [edited(base, 1 + i % 3, i) for i in range(250)] + [passage + " " + prose(5000 + i, 12) for i in range(100)]
+    rows = set_join.link(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == plain_groups(texts)
+
+
+def test_one_of_each_keeps_any_id_and_column(spark):
+    texts = [prose(1, 40), prose(1, 40), None, prose(2, 40)]
+    docs = documents(spark, texts).selectExpr("concat('d', doc_id) AS doc_id", "text", "1 AS _id", "2 AS component_id", "3 AS `set`")
+    kept = set_join.one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == ["d0", "d2", "d3"]
+
+
+def test_sets_with_many_empty_segments_are_cut_anew():
+    pick = np.random.default_rng(5)
+    place = pick.integers(0, 12, 100, dtype=np.uint64) << np.uint64(59)  # few of the segments are filled
+    larger = np.unique(place | pick.integers(0, 2**50, 100, dtype=np.uint64))
+    smaller = np.delete(larger, slice(0, None, 6))
+    assert len(set_join.signatures(larger)) > 30
+    assert len(np.intersect1d(set_join.signatures(larger), set_join.signatures(smaller)))
+
+
+def test_sketches_never_rule_out_a_link():
+    pick = np.random.default_rng(6)
+    for size in (1, 5, 9, 40, 200, 3000):
+        larger = np.unique(pick.integers(0, 2**64, size, dtype=np.uint64))
+        smaller = larger[: -(-size * 4 // 5)]
+        assert set_join._likeness(set_join.sketch(larger)[None], set_join.sketch(smaller)[None])[0] >= 0.8
+
+
 def test_no_links(spark):
     assert set_join.link(documents(spark, ["x"]).limit(0)).count() == 0
     assert {r.component_id for r in set_join.link(documents(spark, ["a b", None, "", "c"])).collect()} == {0, 1, 2, 3}
