@@ -232,20 +232,21 @@ def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _leader_pairs(rows: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Each set with the most similar leader of its signatures, as ``leader`` and ``set``.
+    """Each set with the leader of most of its signatures, as ``leader`` and ``set``.
 
     A signature is led by the set that meets most others, counted over all its
-    signatures: among edited copies of one text that is mostly the text itself.
+    signatures: among edited copies of one text that is mostly the text itself. Pairs
+    whose sketches rule a link out are left to the later steps.
     """
     sizes = rows.groupBy("signature").agg(F.count("*").alias("sets"))
     met = rows.join(sizes, "signature").groupBy("set").agg(F.sum("sets").alias("met"))
     leaders = rows.join(met, "set").groupBy("signature").agg(F.max_by("set", F.struct("met", "set")).alias("leader"))
-    pairs = rows.join(leaders, "signature").where("leader <> set").select("leader", "set").distinct()
+    led = rows.join(leaders, "signature").where("leader <> set").groupBy("set", "leader").count()
+    pairs = led.groupBy("set").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
     known = pairs.join(sketches.toDF("set", "own"), "set").join(sketches.toDF("leader", "other"), "leader")
     apart = sum(F.bit_count(F.col("own")[i].bitwiseXOR(F.col("other")[i])) for i in range(1, SKETCH_WORDS + 1))
     both = F.col("own")[0] + F.col("other")[0]
-    near = known.select("leader", "set", both.alias("both"), apart.alias("apart")).where((100 - MIN_PERCENT) * F.col("both") >= (100 + MIN_PERCENT) * F.col("apart"))
-    return near.groupBy("set").agg(F.max_by("leader", F.struct(-F.col("apart") / F.col("both"), "leader")).alias("leader")).select("leader", "set")
+    return known.where((100 - MIN_PERCENT) * both >= (100 + MIN_PERCENT) * apart).select("leader", "set")
 
 
 def _near_pairs(rows: DataFrame, sketches: DataFrame, nearest: bool) -> DataFrame:
