@@ -214,16 +214,30 @@ def _shared(index: DataFrame) -> DataFrame:
     return index.repartition("signature").sortWithinPartitions("signature", "set").mapInArrow(pick, "signature long, set long")
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
+def sketch(shingles: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
     """The size of a set, then one bit for each of its parts: whether the part holds an odd number of shingles.
 
     An element that only one of two sets has changes one bit, so sets differ in at
     least as many elements as their sketches do in bits.
     """
-    odd = np.bincount((shingles % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    odd = np.bincount((shingles % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
     return np.concatenate([[len(shingles)], np.packbits(odd.astype(np.uint8)).view(np.int64)])
 
 
+def fine_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A sketch of two bits or more for each shingle, so that it tells large sets apart, too."""
+    return sketch(shingles, max(SKETCH_WORDS, 1 << (len(shingles) // 32).bit_length()))
+
+
+def may_link(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether the fine sketches of two sets allow a link; the longer one is folded to the length of the other."""
+    both, (a, b) = a[0] + b[0], sorted((a[1:], b[1:]), key=len)
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    apart = int(np.bitwise_count((a ^ b).view(np.uint64)).sum(dtype=np.int64))
+    return bool((100 - MIN_PERCENT) * both >= (100 + MIN_PERCENT) * apart)
+
+
 def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The largest similarity that rows of sketches allow; -1 if it is below the limit."""
     both = a[:, 0] + b[:, 0]
@@ -231,22 +245,30 @@ def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where((100 - MIN_PERCENT) * both >= (100 + MIN_PERCENT) * apart, (both - apart) / (both + apart), -1.0)
 
 
-def _leader_pairs(rows: DataFrame, sketches: DataFrame) -> DataFrame:
+def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs that may be linked by their fine sketches, which are far smaller than the sets."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, other = ([np.frombuffer(s.as_py(), dtype=np.int64) for s in batch[c]] for c in ("own", "other"))
+            yield batch.select(["leader", "set"]).filter(pa.array(map(may_link, own, other), pa.bool_()))
+
+    fine = sketches.select("set", "fine")
+    known = pairs.join(fine.toDF("set", "own"), "set").join(fine.toDF("leader", "other"), "leader")
+    return known.select("leader", "set", "own", "other").mapInArrow(check, "leader long, set long")
+
+
+def _leader_pairs(rows: DataFrame) -> DataFrame:
     """Each set with the leader of most of its signatures, as ``leader`` and ``set``.
 
     A signature is led by the set that meets most others, counted over all its
-    signatures: among edited copies of one text that is mostly the text itself. Pairs
-    whose sketches rule a link out are left to the later steps.
+    signatures: among edited copies of one text that is mostly the text itself.
     """
     sizes = rows.groupBy("signature").agg(F.count("*").alias("sets"))
     met = rows.join(sizes, "signature").groupBy("set").agg(F.sum("sets").alias("met"))
     leaders = rows.join(met, "set").groupBy("signature").agg(F.max_by("set", F.struct("met", "set")).alias("leader"))
     led = rows.join(leaders, "signature").where("leader <> set").groupBy("set", "leader").count()
-    pairs = led.groupBy("set").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-    known = pairs.join(sketches.toDF("set", "own"), "set").join(sketches.toDF("leader", "other"), "leader")
-    apart = sum(F.bit_count(F.col("own")[i].bitwiseXOR(F.col("other")[i])) for i in range(1, SKETCH_WORDS + 1))
-    both = F.col("own")[0] + F.col("other")[0]
-    return known.where((100 - MIN_PERCENT) * both >= (100 + MIN_PERCENT) * apart).select("leader", "set")
+    return led.groupBy("set").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")).select("leader", "set")
 
 
 def _near_pairs(rows: DataFrame, sketches: DataFrame, nearest: bool) -> DataFrame:
@@ -263,7 +285,7 @@ def _near_pairs(rows: DataFrame, sketches: DataFrame, nearest: bool) -> DataFram
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "set", "name")
-        .join(sketches, "set")
+        .join(sketches.select("set", "sketch"), "set")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,8 +340,8 @@ def _rows(leader: np.ndarray, own: np.ndarray, like: np.ndarray | None) -> pa.Re
     return pa.RecordBatch.from_pydict({"leader": leader, "set": own, "like": like})
 
 
-def _contents(docs: DataFrame, described: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles of the ``wanted`` sets, read from one document of each."""
+def _contents(docs: DataFrame, described: DataFrame, wanted: DataFrame, whole: bool) -> DataFrame:
+    """The shingles of the ``wanted`` sets, or else their two sketches, read from one document of each."""
     key = F.xxhash64("doc_id").alias("key")
     chosen = described.join(wanted, "set").groupBy("set").agg(F.min(key).alias("key")).select("key").distinct().checkpoint()
     rows = docs.select(key, "text")
@@ -335,15 +357,17 @@ def _contents(docs: DataFrame, described: DataFrame, wanted: DataFrame) -> DataF
                 batch = batch.filter(pa.array(np.isin(batch["key"].to_numpy(), few.value)))
             for start in range(0, batch.num_rows, 500):
                 sets = [s for s in shingle_sets(batch["text"].slice(start, 500)) if len(s)]
-                yield pa.RecordBatch.from_pydict({
-                    "set": pa.array(map(set_id, sets), pa.int64()),
-                    "shingles": pa.array([s.tobytes() for s in sets], pa.binary()), "sketch": pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
-                })
+                names = {"set": pa.array(map(set_id, sets), pa.int64())}
+                if whole:
+                    yield pa.RecordBatch.from_pydict({**names, "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+                else:
+                    coarse, fine = pa.array(map(sketch, sets), pa.list_(pa.int64())), pa.array([fine_sketch(s).tobytes() for s in sets], pa.binary())
+                    yield pa.RecordBatch.from_pydict({**names, "sketch": coarse, "fine": fine})
 
-    return rows.mapInArrow(read, "set long, shingles binary, sketch array<long>")
+    return rows.mapInArrow(read, "set long, shingles binary" if whole else "set long, sketch array<long>, fine binary")
 
 
-def _placed(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+def _placed(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """A block for each set in ``pairs``; sets that are compared with the same ones mostly share it.
 
     Sets are grouped by the smallest one at most two steps away. A group has so many
@@ -352,20 +376,20 @@ def _placed(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     both = pairs.select("leader", "set").union(pairs.select("set", "leader")).toDF("set", "other")
     near = both.groupBy("set").agg(F.least("set", F.min("other")).alias("near"))
     grouped = both.join(near.withColumnRenamed("set", "other"), "other").groupBy("set").agg(F.min("near").alias("group"), F.count("*").alias("pairs"))
-    sized = grouped.join(contents.select("set", (F.octet_length("shingles") / 8).alias("size")), "set").checkpoint()
+    sized = grouped.join(sketches.select("set", F.col("sketch")[0].alias("size")), "set").checkpoint()
     blocks = F.ceil(F.greatest(F.sqrt(F.sum("pairs") / 2 / CELL_PAIRS), F.sum("size") / HELD_SHINGLES))
     counts = sized.groupBy("group").agg(blocks.alias("blocks"))
     return sized.join(counts, "group").select("set", F.xxhash64("group", F.pmod(F.xxhash64("set"), "blocks")).alias("block"))
 
 
-def _compare(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, contents: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs of ``leader`` and ``set`` that reach the similarity.
 
     Pairs meet in cells, one for each two blocks of sets, so that the shingles of a set
     are sent once to a cell and not once for each pair. A task holds the leaders of a
     cell and reads the other sets one after the other.
     """
-    placed = _placed(pairs, contents)
+    placed = _placed(pairs, sketches)
     cells = (
         pairs.join(placed.toDF("leader", "row"), "leader")
         .join(placed.toDF("set", "column"), "set")
@@ -441,15 +465,14 @@ def link(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     described = _described(docs).checkpoint()
     shared = _shared(_indexed(docs)).checkpoint()
-    sketches = _contents(docs, described, shared.select("set").distinct()).select("set", "sketch").checkpoint()
+    sketches = _contents(docs, described, shared.select("set").distinct(), whole=False).checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
+        pairs = _likely(pairs, sketches).checkpoint()
         wanted = pairs.select("set").union(pairs.select("leader")).distinct()
-        contents = _contents(docs, described, wanted).select("set", "shingles").checkpoint()
-        return _compare(pairs, contents).checkpoint()
+        return _compare(pairs, _contents(docs, described, wanted, whole=True), sketches).checkpoint()
 
-    links = linked(_leader_pairs(shared, sketches))
+    links = linked(_leader_pairs(shared))
     for nearest in (True, False):
         names = components(links)
         links = links.unionByName(linked(_near_pairs(_open(shared, names), sketches, nearest)))

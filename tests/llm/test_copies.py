@@ -87,6 +87,16 @@ def test_sketches_never_rule_out_a_link():
         assert set_join._likeness(set_join.sketch(larger)[None], set_join.sketch(smaller)[None])[0] >= 0.8
 
 
+def test_fine_sketches_rule_out_large_sets_that_differ_and_no_link():
+    pick = np.random.default_rng(8)
+    for size in (1, 9, 40, 700, 1023, 1200, 3000, 20_000):
+        larger = np.unique(pick.integers(0, 2**64, size, dtype=np.uint64))
+        smaller, half = larger[: -(-size * 4 // 5)], larger[: size // 2]
+        assert set_join.may_link(set_join.fine_sketch(larger), set_join.fine_sketch(smaller))
+        other = np.union1d(half, pick.integers(0, 2**64, size - len(half), dtype=np.uint64))
+        assert size < 40 or not set_join.may_link(set_join.fine_sketch(larger), set_join.fine_sketch(other))
+
+
 def test_no_links(spark):
     assert set_join.link(documents(spark, ["x"]).limit(0)).count() == 0
     assert {r.component_id for r in set_join.link(documents(spark, ["a b", None, "", "c"])).collect()} == {0, 1, 2, 3}
