@@ -1,12 +1,30 @@
-"""Relations that one run writes to the shared scratch folder and removes after use."""
+"""Disk that a run needs for a while: stored relations, and the shuffle files of finished steps."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.session import scratch_path
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each step as soon as it ends, for jobs that store what every step returns.
+
+    Otherwise they stay until the driver happens to collect its garbage, and those of many steps add up.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Scratch:
     """A new folder below the session's checkpoint folder; it holds what one run stores."""
 

@@ -31,6 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from martforge.llm.scratch import shuffles_freed
 from martforge.llm.textblocks import LOWER, blocks, gram_hashes, mix, prefix_hashes, span_hashes
 from martforge.session import checkpoint_root
 
@@ -448,22 +449,15 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _open(rows: DataFrame, names: DataFrame) -> DataFrame:
-    """The rows of signatures whose sets still have different names."""
+    """The rows of signatures whose sets still have different names; of signatures that the same sets share, one is enough."""
     named = rows.join(names, "set", "left").withColumn("name", F.coalesce("component", "set")).drop("component")
-    parted = named.groupBy("signature").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low <> high")
-    return named.join(parted.select("signature"), "signature")
+    members = F.struct(F.count("*"), F.bit_xor(F.xxhash64("set"))).alias("members")
+    parted = named.groupBy("signature").agg(F.min("name").alias("low"), F.max("name").alias("high"), members).where("low <> high")
+    return named.join(parted.groupBy("members").agg(F.min("signature").alias("signature")).select("signature"), "signature")
 
 
-def link(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
-
-    Documents are linked if at least 80 % of their shingles (five words each, A-Z in
-    lower case) are common; ``component_id`` is the smallest ``doc_id`` that links
-    lead to. A document without words, or with a null text, is linked with nothing.
-    Repeated rows each get a row. Columns other than ``doc_id`` and ``text`` are ignored.
-    """
-    checkpoint_root(docs.sparkSession)
-    described = _described(docs).checkpoint()
+def _components_of(docs: DataFrame, described: DataFrame) -> DataFrame:
+    """The component of every set that is linked with another one."""
     shared = _shared(_indexed(docs)).checkpoint()
     sketches = _contents(docs, described, shared.select("set").distinct(), whole=False).checkpoint()
 
@@ -476,7 +470,21 @@ def link(docs: DataFrame) -> DataFrame:
     for nearest in (True, False):
         names = components(links)
         links = links.unionByName(linked(_near_pairs(_open(shared, names), sketches, nearest)))
-    names = components(links)
+    return components(links)
+
+
+def link(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    Documents are linked if at least 80 % of their shingles (five words each, A-Z in
+    lower case) are common; ``component_id`` is the smallest ``doc_id`` that links
+    lead to. A document without words, or with a null text, is linked with nothing.
+    Repeated rows each get a row. Columns other than ``doc_id`` and ``text`` are ignored.
+    """
+    checkpoint_root(docs.sparkSession)
+    with shuffles_freed(docs.sparkSession):
+        described = _described(docs).checkpoint()
+        names = _components_of(docs, described)
 
     classes = described.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("first"))
     smallest = classes.join(names, "set").groupBy("component").agg(F.min("first").alias("component_id"))

@@ -97,6 +97,14 @@ def test_fine_sketches_rule_out_large_sets_that_differ_and_no_link():
         assert size < 40 or not set_join.may_link(set_join.fine_sketch(larger), set_join.fine_sketch(other))
 
 
+def test_shuffle_files_of_finished_steps_are_removed(spark, monkeypatch):
+    name, seen = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", []
+    before, compare = spark.conf.get(name), set_join._compare
+    monkeypatch.setattr(set_join, "_compare", lambda *a: seen.append(spark.conf.get(name)) or compare(*a))
+    set_join.link(documents(spark, [prose(1, 40), prose(1, 40) + " end"]))
+    assert set(seen) == {"true"} and spark.conf.get(name) == before
+
+
 def test_no_links(spark):
     assert set_join.link(documents(spark, ["x"]).limit(0)).count() == 0
     assert {r.component_id for r in set_join.link(documents(spark, ["a b", None, "", "c"])).collect()} == {0, 1, 2, 3}
