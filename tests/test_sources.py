@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from datetime import UTC, datetime
 
 import pytest
@@ -19,6 +20,7 @@ from martforge.sources import (
     raise_if_refused,
     publish_view,
     raise_if_unloaded,
+    infer_schema,
     read_csv,
     replace_table,
     row_counts,
@@ -197,6 +199,30 @@ def test_declared_schema_skips_inference(spark, tmp_path):
     assert [r["code"] for r in scan(spark, "raw_codes", "src_schema").orderBy("id").collect()] == ["007", "10"]
 
 
+def test_large_files_are_parsed_once_with_the_types_of_all_values(spark, tmp_path, monkeypatch):
+    loading = sys.modules["martforge.sources.ingest"]  # the package's attribute of that name is a function
+    monkeypatch.setattr(loading, "FIRST_LOOK_BYTES", 2000)
+    rows = [f"{i},{i}.5,{i},true,n{i},,,{i}" for i in range(5000)]
+    last = "7,1.5,2.5,yes,,late,,2024-01-01"  # only this row tells the types of four columns
+    header = "id,half,whole,flag,name,rare,never,day\n"
+    whole_passes = []
+
+    def counted(*args, **kwargs):
+        whole_passes.append(args[1])
+        return infer_schema(*args, **kwargs)
+
+    monkeypatch.setattr(loading, "infer_schema", counted)
+    for name, lines in {"alike": rows, "odd": [*rows, last]}.items():
+        _write(tmp_path, f"{name}.csv", header + "\n".join(lines) + "\n")
+        report = ingest(spark, str(tmp_path), [DeclaredFile(f"{name}.csv")], "src_large").collect()
+        assert report[0]["n_rows"] == len(lines)
+        stored = scan(spark, f"raw_{name}", "src_large")
+        expected = read_csv(spark, str(tmp_path / f"{name}.csv"))
+        assert stored.dtypes == expected.dtypes
+        assert not stored.exceptAll(expected).count()
+    assert [path.rsplit("/", 1)[-1] for path in whole_passes] == ["odd.csv"]
+
+
 def test_guarded_load_refuses_changed_files(spark, tmp_path):
     files = [DeclaredFile(f"{name}.csv") for name in ("fine", "lost", "typed", "allowed", "gone", "first")]
     old = tmp_path / "old"
