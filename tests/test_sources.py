@@ -247,3 +247,13 @@ def test_guarded_load_refuses_changed_files(spark, tmp_path):
     assert {r["name"] for r in spark.table("guarded.raw_typed").collect()} == {"a", "b"}
     with pytest.raises(ChangedFileError, match="typed.csv"):
         raise_if_refused(report)
+
+
+def test_guarded_load_reads_fitting_files_once(spark, tmp_path, monkeypatch):
+    _write(tmp_path, "fit.csv", "id,name\n1,a\n")
+    ingest(spark, str(tmp_path), [DeclaredFile("fit.csv")], "guarded_once")
+    _write(tmp_path, "fit.csv", "name,id\n7,2\n8,\n")
+    monkeypatch.setattr(sys.modules["martforge.sources.ingest"], "misfits", lambda *a, **k: pytest.fail("looked at all values first"))
+    report = ingest_guarded(spark, str(tmp_path), [DeclaredFile("fit.csv")], "guarded_once")
+    assert [tuple(r) for r in report.collect()] == [("fit.csv", "loaded", None, 2)]
+    assert dict(spark.table("guarded_once.raw_fit").dtypes) == {"name": "string", "id": "bigint"}
