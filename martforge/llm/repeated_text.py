@@ -20,12 +20,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from martforge.llm.scratch import Scratch, shuffles_freed
 from martforge.llm.textblocks import blocks, prefix_hashes, span_hashes
 from martforge.llm.url_cascade import Bloom, ListTooLong, fill
-from martforge.session import checkpoint_root, scratch_path
+from martforge.session import checkpoint_root
 
 #: Bytes at the beginning of a suffix by which the arrays are sorted.
 KEY_BYTES = 64
+#: Texts around a key that more of them share aren't compared in pairs, which would take the square of their number.
+MAX_COMPARED = 200
+#: About so many texts are compared in one group of keys.
+GROUP_ROWS = 4000
 #: Passages that begin so near to each other are first looked up by what they have in common.
 STEP = 16
 
@@ -177,17 +182,40 @@ def _common(different: DataFrame, length: int) -> Bloom | None:
         return None
 
 
-def _stretches(around: DataFrame, length: int) -> DataFrame:
-    """How far repeated passages reach around the key, as bytes before its start and after it.
+def _agreements(rows: pa.Table, length: int) -> pa.Table:
+    """How far each text agrees with others around the same key, where that makes up a passage.
 
-    All passages hold the key, so their union is one stretch. Surroundings that occur
-    twice are repeated as a whole. Passages of the others are counted by hash, so that
-    the surroundings of a frequent key need not meet in one task.
+    Texts are laid under each other with their keys in the same place and compared byte for byte.
     """
-    path = scratch_path(around.sparkSession, "surroundings")
-    texts = around.groupBy("key", "around_id").agg(F.first("lead").alias("lead"), F.first("around").alias("around"), F.sum(F.size("places")).alias("n"))
-    texts.where(F.octet_length("around") >= length).write.parquet(path, compression="zstd")
-    different = around.sparkSession.read.schema(texts.schema).parquet(path)
+    rows = rows.sort_by("key")
+    reach = length - KEY_BYTES
+    keys, lead = rows["key"].to_numpy(), rows["lead"].to_numpy()
+    texts = rows["around"].to_pylist()
+    lines = np.zeros((len(texts), reach + length), dtype=np.uint8)
+    for line, text, at in zip(lines, texts, (reach - lead).tolist(), strict=True):
+        line[at : at + len(text)] = np.frombuffer(text, dtype=np.uint8)
+    room = np.array([len(t) for t in texts]) - lead
+    before, after = np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=np.int64)
+    for step in range(1, len(keys)):
+        one = np.flatnonzero(keys[step:] == keys[:-step])
+        if not len(one):
+            break
+        for i in np.array_split(one, len(one) // GROUP_ROWS + 1):
+            j = i + step
+            differ = np.ones((len(i), reach + length + 2), dtype=bool)  # a difference at both ends
+            np.not_equal(lines[i], lines[j], out=differ[:, 1:-1])
+            left = np.minimum(differ[:, reach::-1].argmax(axis=1), np.minimum(lead[i], lead[j]))
+            right = np.minimum(differ[:, reach + 1 :].argmax(axis=1), np.minimum(room[i], room[j]))
+            common = left + right >= length
+            for k in (i[common], j[common]):
+                before[k] = np.maximum(before[k], left[common])
+                after[k] = np.maximum(after[k], right[common])
+    found = (after > 0) & (rows["n"].to_numpy() == 1)
+    return pa.table({"around_id": rows["around_id"].filter(pa.array(found)), "before": before[found].astype(np.int32), "after": after[found].astype(np.int32)})
+
+
+def _counted(different: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """The same for keys with very many surroundings, by counting each passage, so that they need not meet in one task."""
     common = _common(different, length)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,13 +233,28 @@ def _stretches(around: DataFrame, length: int) -> DataFrame:
                 })
 
     found = different.select("key", "around_id", "lead", "around", "n").mapInArrow(read, "passage long, n long, around_id long, before int")
-    path = scratch_path(around.sparkSession, "passages")
-    found.write.parquet(path, compression="zstd")
-    passages = around.sparkSession.read.schema(found.schema).parquet(path)
+    passages = scratch.store("passages", found)
     repeated = passages.groupBy("passage").agg(F.sum("n").alias("all")).where("all > 1").select("passage")
     parts = passages.where("n = 1").join(repeated, "passage").groupBy("around_id")
+    return parts.agg(F.max("before").alias("before"), (length - F.min("before")).alias("after"))
+
+
+def _stretches(around: DataFrame, length: int) -> DataFrame:
+    """How far repeated passages reach around the key, as bytes before its start and after it.
+
+    All passages hold the key, so their union is one stretch. Surroundings that occur
+    twice are repeated as a whole; others are compared with those of the same key.
+    """
+    scratch = Scratch(around.sparkSession, "surroundings")
+    texts = around.groupBy("key", "around_id").agg(F.first("lead").alias("lead"), F.first("around").alias("around"), F.sum(F.size("places")).alias("n"))
+    different = scratch.store("surroundings", texts.where(F.octet_length("around") >= length))
+    frequent = scratch.store("frequent", different.groupBy("key").agg(F.count("*").alias("all")).where(F.col("all") > MAX_COMPARED).select("key"))
+    groups = different.count() // GROUP_ROWS + 1
+    few = different.join(frequent, "key", "left_anti").groupBy(F.pmod(F.xxhash64("key"), F.lit(groups)))
+    compared = few.applyInArrow(lambda rows: _agreements(rows, length), "around_id long, before int, after int")
+    counted = _counted(different.join(frequent, "key", "left_semi"), length, scratch)
     whole = different.where("n > 1").select("around_id", F.col("lead").alias("before"), (F.octet_length("around") - F.col("lead")).alias("after"))
-    return whole.union(parts.agg(F.max("before").alias("before"), (length - F.min("before")).alias("after")))
+    return whole.union(compared).union(counted)
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 4) -> DataFrame:
@@ -224,24 +267,26 @@ def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 4) -> Data
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("owner"))
-    levels, found = SuffixLevels(), []
-    for i in range(batches):
-        found.append(levels.add(sorted_keys(rows.where(F.pmod("owner", F.lit(batches)) == i), length)))
-    repeated = found[0]
-    for more in found[1:]:
-        repeated = repeated.union(more)
-    repeated = repeated.distinct()
-    try:
-        known = fill(repeated, repeated.count(), 7)
-    except ListTooLong:
-        known = None
-    around = _surroundings(rows, known, length)
-    reach = _stretches(around, length)
-    spans = (
-        around.select("owner", "around_id", "places").distinct().join(reach, "around_id")
-        .select("owner", F.explode("places").alias("p"), "before", "after")
-        .groupBy("owner").agg(F.collect_set(F.struct((F.col("p") - F.col("before")).alias("a"), (F.col("p") + F.col("after")).alias("b"))).alias("spans"))
-    )
+    with shuffles_freed(docs.sparkSession):
+        levels, found = SuffixLevels(), []
+        for i in range(batches):
+            found.append(levels.add(sorted_keys(rows.where(F.pmod("owner", F.lit(batches)) == i), length)))
+        repeated = found[0]
+        for more in found[1:]:
+            repeated = repeated.union(more)
+        repeated = repeated.distinct()
+        try:
+            known = fill(repeated, repeated.count(), 7)
+        except ListTooLong:
+            known = None
+        scratch = Scratch(docs.sparkSession, "repeats")
+        around = scratch.store("around", _surroundings(rows, known, length))
+        reach = _stretches(around, length)
+        places = around.select("owner", "around_id", "places").distinct().join(reach, "around_id")
+        spans = scratch.store("spans", (
+            places.select("owner", F.explode("places").alias("p"), "before", "after")
+            .groupBy("owner").agg(F.collect_set(F.struct((F.col("p") - F.col("before")).alias("a"), (F.col("p") + F.col("after")).alias("b"))).alias("spans"))
+        ))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

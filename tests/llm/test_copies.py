@@ -163,3 +163,20 @@ def test_repeated_rows_are_copies(spark):
     docs = documents(spark, [prose(1, 60)])
     assert [r.kept for r in repeated_text.remove_repeats(docs.union(docs)).collect()] == [b"", b""]
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_removal_with_many_different_surroundings_of_a_key(spark, monkeypatch):
+    shared = prose(7, 60)
+    texts = [prose(i, 30) + shared[i * 3 :] + prose(50 + i, 30) for i in range(12)] + [prose(90, 60), prose(90, 50) + "x"]
+    for limit in (3, 200):
+        monkeypatch.setattr(repeated_text, "MAX_COMPARED", limit)
+        rows = repeated_text.remove_repeats(documents(spark, texts)).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == dict(enumerate(plain_removal(texts, 200)))
+
+
+def test_few_surroundings_of_a_key_are_compared_without_listing_passages(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "_passages", lambda rows, length: pytest.fail("listed passages"))
+    texts = [prose(1, 40) + prose(2, 60), prose(3, 40) + prose(2, 60)]
+    rows = repeated_text.remove_repeats(documents(spark, texts)).collect()
+    assert {r.doc_id: r.n_removed for r in rows} == {i: n[1] for i, n in enumerate(plain_removal(texts, 200))}
+    assert all(r.n_removed >= len(prose(2, 60)) for r in rows)
