@@ -279,11 +279,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 4) -> Data
             known = fill(repeated, repeated.count(), 7)
         except ListTooLong:
             known = None
-        scratch = Scratch(docs.sparkSession, "repeats")
-        around = scratch.store("around", _surroundings(rows, known, length))
+        around = _surroundings(rows, known, length)
         reach = _stretches(around, length)
         places = around.select("owner", "around_id", "places").distinct().join(reach, "around_id")
-        spans = scratch.store("spans", (
+        spans = Scratch(docs.sparkSession, "spans").store("spans", (
             places.select("owner", F.explode("places").alias("p"), "before", "after")
             .groupBy("owner").agg(F.collect_set(F.struct((F.col("p") - F.col("before")).alias("a"), (F.col("p") + F.col("after")).alias("b"))).alias("spans"))
         ))
