@@ -2,9 +2,9 @@
 
 Broadcasting is decided by a measured size, never assumed: :func:`fits_broadcast`
 counts the rows and then the bytes of the projected side, and only a
-side under both limits is broadcast. Anything larger is left to a shuffled join,
-where adaptive query execution may still switch to a broadcast once real sizes
-are known, and splits a partition made large by one hot key.
+side under both limits is broadcast. A larger lookup is hashed, part by part, in a
+shuffled join (:func:`joined_side`): the rows that look things up then stream past it
+unsorted, so a key that holds a large share of them takes no memory of its task.
 """
 
 from __future__ import annotations
@@ -78,8 +78,18 @@ def fits_broadcast(
     return fits_broadcast_many({"side": df}, max_rows, max_bytes)["side"]
 
 
+def joined_side(df: DataFrame, small: bool) -> DataFrame:
+    """``df``, with few rows per key, as the right side of a join: broadcast if ``small``, else hashed within each partition."""
+    return F.broadcast(df) if small else df.hint("shuffle_hash")
+
+
+def keyed_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """:func:`joined_side` of ``df``, broadcast when :func:`fits_broadcast` proves it small."""
+    return joined_side(df, fits_broadcast(df, max_rows, max_bytes))
+
+
 def sized_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """``df`` marked for broadcast when :func:`fits_broadcast` proves it small."""
+    """``df`` marked for broadcast when :func:`fits_broadcast` proves it small; it may have many rows per key."""
     return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
@@ -111,7 +121,7 @@ def enrich(
     side = lookup_side(lookup, on, columns)
     if broadcast is None:
         broadcast = fits_broadcast(side, max_rows, max_bytes)
-    return df.join(F.broadcast(side) if broadcast else side, on=left_key, how=how)
+    return df.join(joined_side(side, broadcast), on=left_key, how=how)
 
 
 def lookup_side(

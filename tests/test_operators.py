@@ -206,7 +206,7 @@ def test_hot_key_join_is_split(spark):
         joined = enrich(fact, lookup, ("ref", "key"), ["twice"], max_rows=10)
         assert len(joined.collect()) == n
         plan = joined._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan and "skew=true" in plan
+        assert "ShuffledHashJoin" in plan and "skew=true" in plan
     finally:
         for key, value in previous.items():
             if value is None:
@@ -232,3 +232,13 @@ def test_ordered_list_splits_hot_group(spark):
         .count()
     )
     assert pieces > 1
+
+
+def test_facts_are_not_sorted_to_look_things_up(spark):
+    """With a lookup too large to broadcast, the rows of a hot key pass its task one by one."""
+    fact = spark.range(1000).select(F.when(F.col("id") < 900, 0).otherwise(F.col("id")).alias("ref"), "id")
+    lookup = spark.range(1000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
+    joined = enrich(fact, lookup, ("ref", "key"), ["twice"], max_rows=10)
+    assert joined.where("twice = 0").count() == 900
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
