@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.names import as_column
-from martforge.operators.joins import sized_side
+from martforge.operators.joins import keyed_side
 from martforge.operators.lineage import BROKEN
 from martforge.operators.quality import NOT_NULL, RELATIONSHIPS, UNIQUE
 from martforge.plans.catalogue import raw_relation, read_sources
@@ -53,11 +53,11 @@ def judge(relation: str, rows: DataFrame, judged: Mapping[str, DataFrame]) -> Da
         if check.to == relation:
             walked = species_lineages(rows.dropDuplicates([check.field])).where(F.col("status") == BROKEN)
             state = walked.select(F.col("species_id").alias(f"_key{i}"), (F.col("depth") == 0).alias(f"_first{i}"))
-            rows = rows.join(sized_side(state), as_column(check.field) == F.col(f"_key{i}"), "left")
+            rows = rows.join(keyed_side(state), as_column(check.field) == F.col(f"_key{i}"), "left")
             own, knock_on = own | F.coalesce(F.col(f"_first{i}"), F.lit(False)), knock_on | F.col(f"_key{i}").isNotNull()
             continue
         state = _state(judged[check.to], check.field).toDF(f"_key{i}", f"_gone{i}")
-        rows = rows.join(sized_side(state), column == F.col(f"_key{i}"), "left")
+        rows = rows.join(keyed_side(state), column == F.col(f"_key{i}"), "left")
         own, knock_on = own | (column.isNotNull() & F.col(f"_key{i}").isNull()), knock_on | F.coalesce(F.col(f"_gone{i}"), F.lit(False))
     found = rows.select(*map(as_column, columns), F.when(own, OWN).when(knock_on, KNOCK_ON).alias("cause"))
     for check in (c for c in checks if c.check_name == UNIQUE):

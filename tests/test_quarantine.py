@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from martforge.operators import joins
 from martforge.operators.quality import count_failures
 from martforge.plans import quarantine
 from martforge.plans.catalogue import SOURCE_TABLES, raw_relation, read_sources
@@ -63,3 +64,12 @@ def test_largest_sound_set_stays(spark, scale):
     for name in SOURCE_TABLES:
         parts = clean[raw_relation(name)].unionAll(spark.table(f"quarantine.{raw_relation(name)}").drop("cause"))
         assert parts.exceptAll(raw[name]).isEmpty() and raw[name].exceptAll(parts).isEmpty()
+
+
+def test_rows_are_not_sorted_to_find_what_they_refer_to(spark, monkeypatch):
+    """A creature may hold a large share of the measurements; they pass its task one by one."""
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
+    raw = read_sources(spark, data_dir("sf0.001"))
+    judged = {raw_relation(name): raw[name].selectExpr("*", "string(NULL) AS cause") for name in ("creatures", "stat_kinds")}
+    plan = quarantine.judge("raw_creature_stats", raw["creature_stats"], judged)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
