@@ -49,8 +49,11 @@ def _parent_links(nodes: DataFrame, id_col: str, parent: Column, has_pointer: Co
         F.col(id_col).alias("id"), parent.alias("parent"), has_pointer.alias("has_pointer")
     )
     known = nodes.select(F.col(id_col).alias("known_id")).where(F.col("known_id").isNotNull()).distinct()
-    return links.join(known, F.col("parent") == F.col("known_id"), "left").select(
-        "id", "parent", "has_pointer", F.col("known_id").isNotNull().alias("parent_known")
+    # Nodes without a parent look up themselves, so that they don't all meet in one task. Ids
+    # pack so well that many would still look small enough to broadcast, so they are hashed.
+    sought = F.coalesce("parent", "id") == F.col("known_id")
+    return links.join(known.hint("shuffle_hash"), sought, "left").select(
+        "id", "parent", "has_pointer", (F.col("parent").isNotNull() & F.col("known_id").isNotNull()).alias("parent_known")
     )
 
 

@@ -6,6 +6,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from martforge.plans.lineage_jobs import line_sizes, species_cycles, species_lineages
 from tests.conftest import data_dir
@@ -123,3 +124,18 @@ def test_line_sizes_on_odd_rows(spark):
         expected[(root, status)] = (n + 1, max(deepest, depth))
     assert got == expected
     assert got[(1, "ok")] == (59, 58)
+
+
+def test_species_without_parent_are_spread_over_tasks(spark):
+    """Most species here start a line; a task gets its share of them."""
+    species = spark.range(4000).selectExpr("id", "IF(id % 10 = 9, string(id - 1), NULL) AS evolves_from_species_id")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        walked = species_lineages(species).withColumn("part", F.spark_partition_id())
+        assert walked.groupBy("part").count().agg(F.max("count")).first()[0] < 1000
+        assert walked.where("depth = 1").count() == 400
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
