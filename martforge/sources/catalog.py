@@ -211,8 +211,9 @@ def _write_version(df: DataFrame, database: str, table: str, format: str = "parq
     version = _version_name(table)
     observation = Observation(f"rows_{version}")
     counted = df.observe(observation, F.count(F.lit(1)).alias("n_rows"))
+    packed = {"compression": "zstd"} if format == "parquet" else {}
     try:
-        counted.write.format(format).mode("errorifexists").saveAsTable(qualified(database, version))
+        counted.write.format(format).options(**packed).mode("errorifexists").saveAsTable(qualified(database, version))
     except Exception:
         df.sparkSession.sql(f"DROP TABLE IF EXISTS {qualified(database, version)}")
         raise

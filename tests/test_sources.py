@@ -257,3 +257,8 @@ def test_guarded_load_reads_fitting_files_once(spark, tmp_path, monkeypatch):
     report = ingest_guarded(spark, str(tmp_path), [DeclaredFile("fit.csv")], "guarded_once")
     assert [tuple(r) for r in report.collect()] == [("fit.csv", "loaded", None, 2)]
     assert dict(spark.table("guarded_once.raw_fit").dtypes) == {"name": "string", "id": "bigint"}
+
+
+def test_stored_tables_are_packed_with_zstd(spark):
+    replace_table(spark.range(10), "packed", "numbers")
+    assert all(name.endswith(".zstd.parquet") for name in scan(spark, "numbers", "packed").inputFiles())
