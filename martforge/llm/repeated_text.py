@@ -13,7 +13,6 @@ passage may reach: passages are counted by a 64-bit hash.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from martforge.llm.scratch import Scratch, shuffles_freed
-from martforge.llm.textblocks import blocks, prefix_hashes, span_hashes
+from martforge.llm.textblocks import TextBlock, blocks, mix, prefix_hashes, span_hashes, window_hashes
 from martforge.llm.url_cascade import Bloom, ListTooLong, fill
 from martforge.session import checkpoint_root
 
 #: Bytes at the beginning of a suffix by which the arrays are sorted.
 KEY_BYTES = 64
+#: Texts of about so many bytes are searched at once; their hashes fit in a processor's cache.
+SEARCHED_BYTES = 100_000
 #: Texts around a key that more of them share aren't compared in pairs, which would take the square of their number.
 MAX_COMPARED = 200
 #: About so many texts are compared in one group of keys.
@@ -44,30 +45,28 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
 
 
-def suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and keys of the kept suffixes: every passage of ``length`` bytes begins or holds one."""
-    if len(text) < length:
+def suffixes(block: TextBlock, prefix: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and keys of the kept suffixes in a block: every passage of ``length`` bytes begins or holds one.
+
+    ``prefix`` are the running hashes of the block.
+    """
+    if len(block.data) < length:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    at = np.arange(len(text) - KEY_BYTES + 1)
-    keys = span_hashes(prefix_hashes(text), at, at + KEY_BYTES)
+    keys = window_hashes(prefix, KEY_BYTES)
     width = length - KEY_BYTES + 1
-    least = np.pad(_slide(keys, width, np.minimum), width - 1)
-    kept = np.flatnonzero(_slide(least, width, np.maximum) == keys)
+    least = _slide(keys, width, np.minimum)
+    for end in block.bounds[1:-1].tolist():  # what reaches into the next text is no passage
+        least[max(0, end - length + 1) : end] = 0
+    kept = np.flatnonzero(_slide(np.pad(least, width - 1), width, np.maximum) == keys)
     return kept, keys[kept]
 
 
-def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    for block in blocks(batch["text"]):
-        for i in range(len(block)):
-            yield block.first + i, block.data[block.bounds[i] : block.bounds[i + 1]]
-
-
 def sorted_keys(docs: DataFrame, length: int) -> DataFrame:
     """The suffix array of a batch: its keys in order, with the number of suffixes that begin so."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [suffixes(text, length)[1] for _, text in _texts(batch)]
+            found = [suffixes(block, prefix_hashes(block.data), length)[1] for block in blocks(batch["text"], SEARCHED_BYTES)]
             keys, counts = np.unique(np.concatenate([*found, np.zeros(0, dtype=np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": counts})
 
@@ -101,38 +100,51 @@ def _surroundings(docs: DataFrame, repeated: Bloom | None, length: int) -> DataF
 
     Equal surroundings in one document share a row. ``lead`` bytes stand before the key.
     """
-    reach = length - KEY_BYTES
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners = batch["owner"].to_numpy()
-            rows: list[tuple] = []
-            for i, text in _texts(batch):
-                at, keys = suffixes(text, length)
-                if repeated is not None and len(keys):
-                    seen = repeated.passes(keys.view(np.int64))
-                    at, keys = at[seen], keys[seen]
-                whole = text.tobytes() if len(at) else b""
-                same: dict[tuple, list[int]] = {}
-                for p, key in zip(at.tolist(), keys.view(np.int64).tolist(), strict=True):
-                    start = max(0, p - reach)
-                    same.setdefault((key, p - start, whole[start : p + length]), []).append(p)
-                rows += [(owners[i], *what, places) for what, places in same.items()]
-                if len(rows) > 5000:
-                    yield _batch(rows)
-                    rows = []
-            yield _batch(rows)
-
-    return docs.select("owner", "text").mapInArrow(read, "owner long, key long, lead int, around binary, around_id long, places array<int>")
-
-
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    owner, key, lead, around, places = zip(*rows, strict=True) if rows else ((),) * 5
-    ids = [int.from_bytes(hashlib.blake2b(a + bytes([n]), digest_size=8).digest(), "little", signed=True) for a, n in zip(around, lead, strict=True)]
-    return pa.RecordBatch.from_pydict({
-        "owner": pa.array(owner, pa.int64()), "key": pa.array(key, pa.int64()), "lead": pa.array(lead, pa.int32()),
-        "around": pa.array(around, pa.binary()), "around_id": pa.array(ids, pa.int64()), "places": pa.array(places, pa.list_(pa.int32())),
-    })
+            yield from _found(batch, repeated, length, True)
+
+    return docs.select("owner", "text").mapInArrow(read, "owner long, around_id long, places array<int>, key long, lead int, around binary")
+
+
+def _places(docs: DataFrame, repeated: Bloom | None, length: int) -> DataFrame:
+    """Where each document holds the surroundings of :func:`_surroundings`, without their texts."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _found(batch, repeated, length, False)
+
+    return docs.select("owner", "text").mapInArrow(read, "owner long, around_id long, places array<int>")
+
+
+def _found(batch: pa.RecordBatch, repeated: Bloom | None, length: int, texts: bool) -> Iterator[pa.RecordBatch]:
+    owners = batch["owner"].to_numpy()
+    for block in blocks(batch["text"], SEARCHED_BYTES):
+        prefix = prefix_hashes(block.data)
+        at, keys = suffixes(block, prefix, length)
+        if repeated is not None:
+            seen = repeated.passes(keys.view(np.int64))
+            at, keys = at[seen], keys[seen]
+        text = np.searchsorted(block.bounds, at, side="right") - 1
+        start = np.maximum(at - (length - KEY_BYTES), block.bounds[text])
+        end = np.minimum(at + length, block.bounds[text + 1])
+        lead = at - start
+        ids = mix(span_hashes(prefix, start, end) ^ mix(lead.astype(np.uint64)))
+        order = np.lexsort((at, ids, text))
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (np.diff(ids[order]) != 0) | (np.diff(text[order]) != 0)
+        first = order[new]
+        bounds = pa.array(np.append(np.flatnonzero(new), len(order)), pa.int32())
+        columns = {
+            "owner": owners[block.first + text[first]], "around_id": ids[first].view(np.int64),
+            "places": pa.ListArray.from_arrays(bounds, pa.array((at - block.bounds[text])[order], pa.int32())),
+        }
+        if texts:
+            whole = block.data.tobytes()
+            around = [whole[a:b] for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)]
+            columns |= {"key": keys[first].view(np.int64), "lead": lead[first].astype(np.int32), "around": pa.array(around, pa.binary())}
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def _passages(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
@@ -145,8 +157,7 @@ def _passages(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
     texts = rows["around"].to_pylist()
     sizes, lead = np.array([len(t) for t in texts]), rows["lead"].to_numpy()
     prefix = prefix_hashes(np.frombuffer(b"".join(texts), dtype=np.uint8))
-    at = np.arange(len(prefix) - KEY_BYTES)
-    least = _slide(span_hashes(prefix, at, at + KEY_BYTES), length - KEY_BYTES + 1, np.minimum)
+    least = _slide(window_hashes(prefix, KEY_BYTES), length - KEY_BYTES + 1, np.minimum)
     counts = sizes - length + 1
     row = np.repeat(np.arange(len(texts)), counts)
     begin = np.cumsum(sizes) - sizes
@@ -279,9 +290,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 4) -> Data
             known = fill(repeated, repeated.count(), 7)
         except ListTooLong:
             known = None
-        around = _surroundings(rows, known, length)
-        reach = _stretches(around, length)
-        places = around.select("owner", "around_id", "places").distinct().join(reach, "around_id")
+        reach = _stretches(_surroundings(rows, known, length), length)
+        places = _places(rows, known, length).distinct().join(reach, "around_id")
         spans = Scratch(docs.sparkSession, "spans").store("spans", (
             places.select("owner", F.explode("places").alias("p"), "before", "after")
             .groupBy("owner").agg(F.collect_set(F.struct((F.col("p") - F.col("before")).alias("a"), (F.col("p") + F.col("after")).alias("b"))).alias("spans"))

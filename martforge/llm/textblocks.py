@@ -33,7 +33,7 @@ _PLACES = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.ui
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (each value keeps a result of its own)."""
     h = h ^ (h >> np.uint64(30))
-    h = h * np.uint64(0xBF58476D1CE4E5B9)
+    h *= np.uint64(0xBF58476D1CE4E5B9)
     h ^= h >> np.uint64(27)
     h *= np.uint64(0x94D049BB133111EB)
     h ^= h >> np.uint64(31)
@@ -116,6 +116,14 @@ def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((prefix[ends] - prefix[starts]) * inverse[starts])
 
 
+def window_hashes(prefix: np.ndarray, width: int) -> np.ndarray:
+    """What :func:`span_hashes` returns for the spans of ``width`` bytes that start at each byte, one after the other."""
+    _, inverse = _powers(_table_size(len(prefix) - 1))
+    sums = prefix[width:] - prefix[: max(0, len(prefix) - width)]
+    sums *= inverse[: len(sums)]
+    return mix(sums)
+
+
 def _table_size(n: int) -> int:
     return max(BLOCK_BYTES, 1 << max(0, n - 1).bit_length() if n > BLOCK_BYTES else 0) + 1
 

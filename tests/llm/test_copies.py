@@ -7,9 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from martforge.llm import repeated_text, set_join
+from martforge.llm.textblocks import TextBlock, blocks, prefix_hashes
 from tests.llm.samples import ODD_TEXTS, VOCABULARY, WORD, documents, prose
 
 
@@ -159,6 +161,17 @@ def test_surroundings_of_a_key_do_not_meet_in_one_task(spark):
     assert reach.count()
 
 
+def test_texts_searched_together_keep_the_suffixes_of_each():
+    texts = ["", prose(1, 60), prose(2, 20), None, prose(3, 90), "x", "ab" * 150, prose(1, 60)]
+
+    def found(block: TextBlock) -> list[int]:
+        return repeated_text.suffixes(block, prefix_hashes(block.data), 200)[1].tolist()
+
+    together, = blocks(pa.array(texts))
+    alone = [found(block) for text in texts for block in blocks(pa.array([text], pa.string()))]
+    assert found(together) == sum(alone, []) and len(alone[1]) > 1
+
+
 def test_repeated_rows_are_copies(spark):
     docs = documents(spark, [prose(1, 60)])
     assert [r.kept for r in repeated_text.remove_repeats(docs.union(docs)).collect()] == [b"", b""]
