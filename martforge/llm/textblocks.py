@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 
 IS_WORD = np.ones(256, dtype=bool)
 IS_WORD[[9, 10, 11, 12, 13, 32]] = False

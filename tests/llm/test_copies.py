@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -81,6 +82,18 @@ def test_sets_with_many_empty_segments_are_cut_anew():
     assert len(np.intersect1d(set_join.signatures(larger), set_join.signatures(smaller)))
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    texts = pa.array([prose(i, 400) for i in range(50)] * 40)
+    assert texts.nbytes > 4_000_000
+    list(set_join.shingle_sets(texts[:1]))
+    tracemalloc.start()
+    for _ in set_join.shingle_sets(texts):
+        pass
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 32_000_000
+
+
 def test_sketches_never_rule_out_a_link():
     pick = np.random.default_rng(6)
     for size in (1, 5, 9, 40, 200, 3000):
