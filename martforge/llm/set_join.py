@@ -25,7 +25,7 @@ import math
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,10 @@ CELL_PAIRS = 20_000
 HELD_SHINGLES = 2_000_000
 #: Up to so many ids are sent to all tasks to pick documents; more are joined.
 SENT_IDS = 2_000_000
+#: Up to so many sets in components have their names sent to all tasks, so that nothing is shuffled to look names up.
+SENT_NAMES = 250_000
+#: Links for each task that looks for components, about.
+TASK_LINKS = 10_000
 #: Share of a set's segments in which a linked one may differ, and segments beyond that share.
 FILLED, SPARE = 0.7, 5
 #: 64-bit words of a sketch, and sets of one signature that are compared with each other in one task.
@@ -436,18 +440,27 @@ def components(links: DataFrame) -> DataFrame:
     Each round, sets take the smallest name around them and then the name that its
     bearer has taken, until nothing changes.
     """
-    edges = links.select("leader", "set").union(links.select("set", "leader")).toDF("a", "b").distinct().checkpoint()
-    names = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("name")).checkpoint()
+    ways = (F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in product(("leader", "set"), repeat=2))
+    edges = links.select(F.inline(F.array(*ways))).distinct().checkpoint()
+    tasks = edges.count() // TASK_LINKS + 8
+    edges = edges.coalesce(tasks)
+    names = edges.groupBy("a").agg(F.min("b").alias("name")).coalesce(tasks).checkpoint()
+    few = names.count() <= SENT_NAMES
     while True:
-        around = edges.join(names.select(F.col("a").alias("b"), "name"), "b").groupBy("a").agg(F.min("name").alias("near"))
-        nearer = names.join(around, "a").select("a", F.col("name").alias("old"), F.least("name", "near").alias("name"))
-        jumps = names.select(F.col("a").alias("name"), F.col("name").alias("next"))
-        after = nearer.join(jumps, "name").select("a", "old", F.least("name", "next").alias("name")).checkpoint()
+        after = _renamed(edges, F.broadcast(names) if few else names).coalesce(tasks).checkpoint()
         if after.where("old <> name").isEmpty():
-            return names.toDF("set", "component")
+            names = names.toDF("set", "component")
+            return F.broadcast(names) if few else names
         names = after.select("a", "name")
 
 
+def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """One round of :func:`components`: the ``old`` and the new ``name`` of each set; ``edges`` also lead from each set to itself."""
+    own = F.max(F.when(F.col("a") == F.col("b"), F.col("name"))).alias("old")
+    around = edges.join(names.toDF("b", "name"), "b").groupBy("a").agg(own, F.min("name").alias("name"))
+    return around.join(names.toDF("name", "next"), "name").select("a", "old", F.least("name", "next").alias("name"))
+
+
 def _open(rows: DataFrame, names: DataFrame) -> DataFrame:
     """The rows of signatures whose sets still have different names; of signatures that the same sets share, one is enough."""
     named = rows.join(names, "set", "left").withColumn("name", F.coalesce("component", "set")).drop("component")

@@ -120,6 +120,18 @@ def test_shuffle_files_of_finished_steps_are_removed(spark, monkeypatch):
     assert set(seen) == {"true"} and spark.conf.get(name) == before
 
 
+def test_names_of_few_sets_are_looked_up_without_a_shuffle(spark, monkeypatch):
+    links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (40, 50), (60, 50)], "leader long, `set` long")
+    rounds, renamed = [], set_join._renamed
+    monkeypatch.setattr(set_join, "_renamed", lambda *a: rounds.append(renamed(*a)) or rounds[-1])
+    for limit in (250_000, 0):
+        monkeypatch.setattr(set_join, "SENT_NAMES", limit)
+        found = {r.set: r.component for r in set_join.components(links).collect()}
+        assert found == {**dict.fromkeys(range(21), 0), **dict.fromkeys((30, 40, 50, 60), 30)}
+    plan = rounds[0]._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("hashpartitioning") == 1
+
+
 def test_no_links(spark):
     assert set_join.link(documents(spark, ["x"]).limit(0)).count() == 0
     assert {r.component_id for r in set_join.link(documents(spark, ["a b", None, "", "c"])).collect()} == {0, 1, 2, 3}
